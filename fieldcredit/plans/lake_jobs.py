@@ -158,7 +158,8 @@ WITH parsed AS (
   SELECT payload_id, fetched_at,
          CASE WHEN json_type(series) = 'OBJECT'
               THEN list_filter(list_transform(json_keys(series),
-                     k -> TRY_CAST(json_extract(series, '$."' || k || '"') AS DOUBLE)), v -> v IS NOT NULL)
+                     lambda k: TRY_CAST(json_extract(series, '$."' || k || '"') AS DOUBLE)),
+                     lambda x: x IS NOT NULL)
          END AS v
   FROM parsed
 )
