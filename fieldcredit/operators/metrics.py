@@ -67,12 +67,17 @@ def classification_report(df: DataFrame, actual: str = "actual", predicted: str
         F.sum(F.col("f1") * F.col("support")).alias("wf"),
     )
     acc = F.coalesce(F.try_divide(F.col("correct"), F.col("n")), F.lit(0.0)).cast("double")
+
+    def rec(name, p, r, f):
+        return F.struct(F.lit(name).alias(label_col), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                        F.col("n").cast("bigint").alias("support"))
+
     summary = tot.select(F.inline(F.array(
-        F.struct(F.lit("accuracy").alias(label_col), acc.alias("precision"), acc.alias("recall"), acc.alias("f1"),
-                 F.col("n").cast("bigint").alias("support")),
-        F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), F.col("n").cast("bigint")),
-        F.struct(F.lit("weighted avg"), F.try_divide(F.col("wp"), F.col("n")), F.try_divide(F.col("wr"), F.col("n")),
-                 F.try_divide(F.col("wf"), F.col("n")), F.col("n").cast("bigint")),
+        rec("accuracy", acc, acc, acc),
+        rec("macro avg", F.col("mp"), F.col("mr"), F.col("mf")),
+        rec("weighted avg", F.try_divide(F.col("wp"), F.col("n")), F.try_divide(F.col("wr"), F.col("n")),
+            F.try_divide(F.col("wf"), F.col("n"))),
     )))
     rows = per.select(F.col("cls").alias(label_col), "precision", "recall", "f1", "support")
     return rows.unionByName(summary)
@@ -124,7 +129,7 @@ def pr_curve(df: DataFrame, score: str, positive: str | None = None, actual: str
            .groupBy(F.col(score).alias("threshold"))
            .agg(F.count_if(pos).alias("_p"), F.count_if(~pos).alias("_n")))
     rng = per.agg(F.min("threshold").alias("_lo"), F.max("threshold").alias("_hi"),
-                  F.sum("_p").alias("_P"))
+                  F.sum("_p").alias("_positives"))
     width = F.try_divide(F.col("_hi") - F.col("_lo"), F.lit(float(buckets)))
     b = per.crossJoin(F.broadcast(rng)).withColumn(
         "_b", F.least(F.coalesce(F.floor(F.try_divide(F.col("threshold") - F.col("_lo"), width)), F.lit(0)),
@@ -135,13 +140,13 @@ def pr_curve(df: DataFrame, score: str, positive: str | None = None, actual: str
                        F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_on"))
     inner = Window.partitionBy("_b").orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
     cum = b.join(F.broadcast(offs), "_b").select(
-        "threshold", "_P",
+        "threshold", "_positives",
         (F.col("_op") + F.sum("_p").over(inner)).alias("tp"),
         (F.col("_on") + F.sum("_n").over(inner)).alias("fp"))
     curve = cum.select(
         "threshold", F.col("tp").cast("bigint").alias("tp"), F.col("fp").cast("bigint").alias("fp"),
         (F.col("tp") / (F.col("tp") + F.col("fp"))).cast("double").alias("precision"),
-        F.try_divide(F.col("tp"), F.col("_P")).cast("double").alias("recall"))
+        F.try_divide(F.col("tp"), F.col("_positives")).cast("double").alias("recall"))
     end = df.sparkSession.createDataFrame([(None, 0, 0, 1.0, 0.0)],
                                           "threshold double, tp bigint, fp bigint, precision double, recall double")
     return curve.unionByName(end)
