@@ -98,14 +98,13 @@ def smote_resample_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def random_oversample_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Random oversampling of the median-filled random-split training part."""
+    """Random oversampling of the training part of the random split, features median-filled."""
     gold = gold_rows(spark, folder)
-    filled = clean.impute_median(gold, FEATURES).select("field_id", *FEATURES, TARGET)
-    parts = sampling.random_split(filled)
     work = run_folder(spark, "oversample")
-    parts.write.mode("overwrite").parquet(work + "/split")
+    sampling.random_split(gold).write.mode("overwrite").parquet(work + "/split")
     train = spark.read.parquet(work + "/split").where(F.col("part") == "train").drop("part")
-    return sampling.random_oversample(train, TARGET, 42)
+    filled = clean.fill_values(train, clean.median_values(gold, FEATURES), FEATURES)
+    return sampling.random_oversample(filled.select("field_id", *FEATURES, TARGET), TARGET, 42)
 
 
 # Training recipes.
