@@ -73,6 +73,11 @@ def build_silver(yields: DataFrame, attributes: DataFrame, images: DataFrame) ->
     Names are lower-cased, NaN becomes null, repeated rows multiply and null
     ids never match.  ``images`` is a bronze image table (image_id, data).
     """
+    return build_silver_from_means(yields, attributes, image_means(images))
+
+
+def build_silver_from_means(yields: DataFrame, attributes: DataFrame, means: DataFrame) -> DataFrame:
+    """build_silver with the images already reduced to (field_id, pixel_mean)."""
     y = nan_as_null(normalize_columns(yields))
     a = nan_as_null(normalize_columns(attributes))
     clash = (set(y.columns) & set(a.columns)) - {"field_id"}
@@ -80,7 +85,7 @@ def build_silver(yields: DataFrame, attributes: DataFrame, images: DataFrame) ->
         y = y.withColumnsRenamed({c: c + "_x" for c in clash})
         a = a.withColumnsRenamed({c: c + "_y" for c in clash})
     meta = y.join(a, "field_id", "inner")
-    return meta.join(image_means(images), "field_id", "inner")
+    return meta.join(means, "field_id", "inner")
 
 
 def write_silver(silver: DataFrame, uri: str) -> None:
@@ -139,6 +144,13 @@ def build_gold(silver: DataFrame, recent: DataFrame) -> DataFrame:
 
 def gold_from_landed(yields: DataFrame, attributes: DataFrame, files: DataFrame,
                      payloads: DataFrame) -> DataFrame:
-    """Gold rows straight from the landed inputs, as one lazy plan."""
-    silver = build_silver(yields, attributes, arrays.image_table(files))
+    """Gold rows straight from the landed inputs, as one lazy plan.
+
+    Gold reads silver twice (table-wide statistics, then the rows).  The
+    per-image means, one small row per image, are cached so the executors
+    decode each landed file once.
+    """
+    images = arrays.image_table(files)
+    means = image_means(images).persist()
+    silver = build_silver_from_means(yields, attributes, means)
     return build_gold(silver, latest_climate_mean(payloads))

@@ -217,7 +217,7 @@ def benchmark_models_job(spark: SparkSession, folder: str) -> DataFrame:
     test = spark.read.parquet(f"{work}/m0/split").where(F.col("part") == "test")
     scored = models.score(vote_bundle, test, keep=[TARGET])
     wm = metrics.weighted_metrics(scored.select(F.col(TARGET).alias("actual"),
-                                                F.col("predicted_label").alias("predicted")), digits=4).first()
+                                                F.col("predicted_label").alias("predicted")), digits=None).first()
 
     class _R:
         accuracy, weighted_f1 = wm["accuracy"], wm["f1"]

@@ -186,7 +186,7 @@ def train(gold: DataFrame, recipe: Recipe, work: str, members=None, weights=None
     scored = spark.read.parquet(work + "/test_scored")
     pairs = scored.select(F.col(TARGET).alias("actual"), F.col("predicted_label").alias("predicted"))
     report = metrics.per_class_report(pairs)
-    wm = metrics.weighted_metrics(pairs, digits=4).first()
+    wm = metrics.weighted_metrics(pairs, digits=None).first()
     return Trained(bundle, labels, feats, scored, report, n_train, wm["accuracy"], wm["f1"], fitted, specs,
                    started, time.time() - t0, means, stds)
 
@@ -208,5 +208,6 @@ def append_run(record: DataFrame, uri: str) -> None:
 
 
 def write_metrics(trained: Trained, uri: str, spark) -> None:
-    spark.createDataFrame([(float(trained.accuracy), float(trained.weighted_f1))],
+    """Accuracy and weighted F1, rounded half to even to 4 decimals."""
+    spark.createDataFrame([(round(float(trained.accuracy), 4), round(float(trained.weighted_f1), 4))],
                           "accuracy double, weighted_f1 double").write.mode("overwrite").json(uri)

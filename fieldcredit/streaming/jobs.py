@@ -19,9 +19,24 @@ from fieldcredit.sources.logs import prediction_rows
 
 
 def table_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet table read as a stream of arriving files (schema taken from the table)."""
+    """A Parquet table read as a stream of arriving files (schema taken from the table).
+
+    ``path`` is a table folder, or a single Parquet file: then its folder is
+    watched for files of that name.
+    """
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if path.rstrip("/").endswith(".parquet") and _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.isFile(hadoop_path)
 
 
 def landing_stream(spark: SparkSession, root: str) -> DataFrame:
