@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldcredit import FEATURES, GOLD_COLUMNS
+from fieldcredit import FEATURES, GOLD_COLUMNS, LABELS
 from fieldcredit.functions import scoring
 from fieldcredit.functions.rules import (ADVICE_TYPE, RISK_FACTOR_DEFAULTS, advice_rule_orders, advisories,
                                          advisory_summary, is_risk)
 from fieldcredit.operators import clean, stats
+from fieldcredit.plans import layers
 from fieldcredit.plans.lake_jobs import gold_rows, silver_rows
 from fieldcredit.sources.landed import Landed
 
@@ -103,6 +104,20 @@ def label_codes(gold: DataFrame, label: str = "loan_status") -> DataFrame:
     return per.select(label, (F.row_number().over(Window.orderBy(label)) - 1).cast("int").alias("code"), "rows")
 
 
+def district_risk_summary(gold: DataFrame, district: str = "district") -> DataFrame:
+    """Per district: scored rows, the count and share of each loan status, and the mean score.
+
+    Rows without a district are grouped under a null district.
+    """
+    per = gold.groupBy(district).agg(
+        F.count(F.lit(1)).alias("fields"),
+        *[F.count_if(F.col("loan_status") == F.lit(s)).alias(f"{s.lower()}_fields") for s in LABELS],
+        F.avg("credit_score").alias("mean_score"))
+    return per.select(district, "fields",
+                      *[F.col(f"{s.lower()}_fields") for s in LABELS],
+                      (F.col("high_risk_fields") / F.col("fields")).alias("high_risk_share"), "mean_score")
+
+
 # Jobs of (spark, data folder).
 
 def engineer_features_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,3 +219,11 @@ def balanced_class_weights_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_codes_job(spark: SparkSession, folder: str) -> DataFrame:
     return label_codes(gold_rows(spark, folder))
+
+
+def district_risk_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the risky fields are: loan-status mix and mean score per district."""
+    t = Landed(spark, folder)
+    gold = layers.gold_from_landed(t.field_yields, t.field_attributes, t.landing_files, t.climate_payloads,
+                                   carry=("district",))
+    return district_risk_summary(gold)

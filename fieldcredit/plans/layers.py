@@ -94,7 +94,7 @@ def write_silver(silver: DataFrame, uri: str) -> None:
     lake.write_layer(silver, uri)
 
 
-def build_gold(silver: DataFrame, recent: DataFrame) -> DataFrame:
+def build_gold(silver: DataFrame, recent: DataFrame, carry: tuple = ()) -> DataFrame:
     """Score every silver row.
 
     ``recent`` is a one-row table with ``recent_precip`` (latest_climate_mean).
@@ -102,6 +102,7 @@ def build_gold(silver: DataFrame, recent: DataFrame) -> DataFrame:
     soil gaps take the column mean; credit_score weights the yield,
     precipitation and pH ratios to their table maxima.  The soil means and the
     three maxima come from one aggregate over silver, broadcast as one row.
+    ``carry`` names extra silver columns kept after the gold columns.
     """
     pr_cols = columns_containing(silver, PRECIP_MARK)
     rows = silver.crossJoin(F.broadcast(recent)).select(
@@ -111,6 +112,7 @@ def build_gold(silver: DataFrame, recent: DataFrame) -> DataFrame:
         F.col(SOIL_NITROGEN),
         F.col(SOIL_OCD),
         F.col("yield").alias("avg_yield"),
+        *carry,
     )
     stats = rows.agg(
         F.avg(SOIL_PH).alias("mean_ph"),
@@ -132,6 +134,7 @@ def build_gold(silver: DataFrame, recent: DataFrame) -> DataFrame:
         "max_yield",
         "max_precip",
         (F.col("max_ph_raw") / F.lit(10.0)).alias("max_ph"),
+        *carry,
     )
     score = scoring.credit_score(
         scoring.ratio("avg_yield", "max_yield"),
@@ -139,11 +142,11 @@ def build_gold(silver: DataFrame, recent: DataFrame) -> DataFrame:
         scoring.ratio("ph_level", "max_ph"),
     )
     return scored.withColumn("credit_score", score).withColumn(
-        "loan_status", scoring.loan_status("credit_score")).select(*GOLD_COLUMNS)
+        "loan_status", scoring.loan_status("credit_score")).select(*GOLD_COLUMNS, *carry)
 
 
 def gold_from_landed(yields: DataFrame, attributes: DataFrame, files: DataFrame,
-                     payloads: DataFrame) -> DataFrame:
+                     payloads: DataFrame, carry: tuple = ()) -> DataFrame:
     """Gold rows straight from the landed inputs, as one lazy plan.
 
     Gold reads silver twice (table-wide statistics, then the rows).  The
@@ -153,4 +156,4 @@ def gold_from_landed(yields: DataFrame, attributes: DataFrame, files: DataFrame,
     images = arrays.image_table(files)
     means = image_means(images).persist()
     silver = build_silver_from_means(yields, attributes, means)
-    return build_gold(silver, latest_climate_mean(payloads))
+    return build_gold(silver, latest_climate_mean(payloads), carry)

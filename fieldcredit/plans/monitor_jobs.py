@@ -134,8 +134,25 @@ def align_request_features(requests: DataFrame, names=FEATURES) -> DataFrame:
     return aligned.select("request_id", *names, missing_keys("features", names).alias("missing_keys"))
 
 
+def monthly_drift(log: DataFrame) -> DataFrame:
+    """Per calendar month of the log: predictions, mean confidence and the verdict mix.
+
+    A drifting model shows as a falling mean confidence or a moving high-risk share.
+    """
+    rows = clean_log(log).where(F.col("verdict").isNotNull())
+    return (rows.groupBy(F.date_trunc("month", "timestamp").alias("month"))
+            .agg(F.count(F.lit(1)).alias("predictions"),
+                 F.avg("confidence_pct").alias("mean_confidence"),
+                 (F.count_if(F.col("verdict") == "HIGH_RISK") / F.count(F.lit(1))).alias("high_risk_share"),
+                 (F.count_if(F.col("verdict").isin(*APPROVED_VERDICTS)) / F.count(F.lit(1))).alias("approval_rate")))
+
+
 # Jobs of (spark, data folder).
 
+def score_drift_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_drift(Landed(spark, folder).prediction_log)
+
+
 def read_ragged_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return ragged_history(Landed(spark, folder).audit_lines)
 
