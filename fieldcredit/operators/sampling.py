@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 
 from fieldcredit.operators.stats import uniform_draw
 
-# Number of draw buckets per class used for ranking.
+# Number of draw buckets per class used for ranking (at least), and the
+# largest number of rows one bucket should hold.
 RANK_BUCKETS = 256
+ROWS_PER_BUCKET = 1_000_000
+
+
+def buckets_for(largest_class: int) -> int:
+    """Enough buckets that no ranking window holds more than ~ROWS_PER_BUCKET rows."""
+    return max(RANK_BUCKETS, math.ceil(largest_class / ROWS_PER_BUCKET))
 
 
 def class_sizes(df: DataFrame, label: str) -> dict:
@@ -69,7 +76,7 @@ def split(df: DataFrame, label: str | None, test_size: float = 0.2, seed: int =
     strat = label if label else None
     sizes = class_sizes(df.withColumn("_one", F.lit(0)), strat or "_one")
     quotas = test_quotas(sizes, test_size)
-    r = ranked(df, strat, seed)
+    r = ranked(df, strat, seed, buckets=buckets_for(max(sizes.values(), default=0)))
     key = F.col(strat) if strat else F.lit(0)
     quota = F.lit(0)
     expr = None
@@ -93,7 +100,8 @@ def random_split(df: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataF
 def stratified_folds(df: DataFrame, label: str = "loan_status", k: int = 5, seed: int = 42,
                      fold_col: str = "fold") -> DataFrame:
     """Rows of each class shuffled by the seed and dealt to folds 1..k in turn."""
-    r = ranked(df, label, seed)
+    sizes = class_sizes(df, label)
+    r = ranked(df, label, seed, buckets=buckets_for(max(sizes.values(), default=0)))
     return r.withColumn(fold_col, (F.pmod(F.col("_rank") - 1, F.lit(k)) + 1).cast("int")).drop("_rank")
 
 
@@ -119,7 +127,7 @@ def random_oversample(df: DataFrame, label: str = "loan_status", seed: int = 42,
     sizes = class_sizes(df, label)
     most = max(sizes.values())
     need = {c: most - n for c, n in sizes.items()}
-    r = ranked(df, label, seed)
+    r = ranked(df, label, seed, buckets=buckets_for(most))
     size_of = F.create_map(*[x for c, n in sizes.items() for x in (F.lit(c), F.lit(n))])
     draws = _draws(df, label, need, seed).withColumn(
         "_rank", (F.floor(draw_uniform(seed, "copy", label, "_j") * size_of[F.col(label)]) + 1).cast("long"))
@@ -133,7 +141,7 @@ def _cell(cols: Sequence[str], width: Column) -> list[Column]:
 
 
 def nearest_neighbours(points: DataFrame, cols: Sequence[str], label: str, k: int = 1,
-                       max_rounds: int = 12) -> DataFrame:
+                       max_rounds: int = 12, work: str | None = None) -> DataFrame:
     """Exact k nearest other points of the same class (Euclidean), via a grid join.
 
     ``points`` holds distinct points with a ``_pid`` and ``_copies`` count.
@@ -142,7 +150,9 @@ def nearest_neighbours(points: DataFrame, cols: Sequence[str], label: str, k: in
     a point whose k-th distance is within one cell width is resolved
     exactly, the rest retry with cells twice as wide.  The last round uses one
     cell per class, so every point is resolved.
-    Returns (_pid, _nn, _nn_pid) with _nn in 0..k-1.
+    Returns (_pid, _nn, _nn_pid) with _nn in 0..k-1.  With ``work`` each
+    round's results and remaining points are written there and read back, so
+    no round is recomputed by later ones.
     """
     d = len(cols)
     spark = points.sparkSession
@@ -189,9 +199,18 @@ def nearest_neighbours(points: DataFrame, cols: Sequence[str], label: str, k: in
         kth = slots.groupBy("_pid").agg(F.max("_nn").alias("_top"), F.max("_dist").alias("_kdist"),
                                         F.first("_width").alias("_wd"))
         ok = kth.where((F.col("_top") == k - 1) & ((F.col("_kdist") <= F.col("_wd")) | F.lit(last)))
+        if work:
+            ok.select("_pid").write.mode("overwrite").parquet(f"{work}/resolved_{rnd}")
+            ok = spark.read.parquet(f"{work}/resolved_{rnd}")
         done = slots.join(ok.select("_pid"), "_pid").select("_pid", "_nn", F.col("c_pid").alias("_nn_pid"))
+        if work:
+            done.write.mode("overwrite").parquet(f"{work}/neighbours_{rnd}")
+            done = spark.read.parquet(f"{work}/neighbours_{rnd}")
         found.append(done)
         todo = todo.join(ok.select("_pid"), "_pid", "left_anti").withColumn("_w", F.col("_w") * 2)
+        if work:
+            todo.write.mode("overwrite").parquet(f"{work}/todo_{rnd}")
+            todo = spark.read.parquet(f"{work}/todo_{rnd}")
         if last:
             break
         if todo.isEmpty():
@@ -228,11 +247,11 @@ def smote(df: DataFrame, cols: Sequence[str], label: str = "loan_status", k: int
     if checkpoint_dir:
         pts.write.mode("overwrite").parquet(checkpoint_dir + "/points")
         pts = df.sparkSession.read.parquet(checkpoint_dir + "/points")
-    nn = nearest_neighbours(pts, cols, label, k)
+    nn = nearest_neighbours(pts, cols, label, k, work=checkpoint_dir)
     # Rank every stored row (copies included) so x is uniform over rows.
     rows = base.where(F.col(label).isin(*minority)).withColumn(
         "_pid", F.md5(F.to_json(F.struct(label, *cols))))
-    r = ranked(rows, label, seed)
+    r = ranked(rows, label, seed, buckets=buckets_for(most))
     size_of = F.create_map(*[x for c, n in sizes.items() for x in (F.lit(c), F.lit(n))])
     draws = _draws(df, label, need, seed).select(
         label, "_j",
