@@ -40,13 +40,21 @@ def confusion_matrix(df: DataFrame, actual: str = "actual", predicted: str = "pr
         *keys, "actual", "predicted", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
-def _per_class(cm: DataFrame, by: str | None = None) -> DataFrame:
+def _per_class(df: DataFrame, actual: str = "actual", predicted: str = "predicted",
+               by: str | None = None) -> DataFrame:
+    """tp, support, predicted count, precision, recall and f1 per class, in one aggregation.
+
+    Each pair contributes an 'actual' record and a 'predicted' record, so
+    the classes are the union of both columns and the pairs are read once.
+    """
     keys = [by] if by else []
-    tp = cm.where(F.col("actual") == F.col("predicted")).select(*keys, F.col("actual").alias("cls"),
-                                                                F.col("count").alias("tp"))
-    support = cm.groupBy(*keys, F.col("actual").alias("cls")).agg(F.sum("count").alias("support"))
-    pred = cm.groupBy(*keys, F.col("predicted").alias("cls")).agg(F.sum("count").alias("pred"))
-    j = tp.join(support, keys + ["cls"]).join(pred, keys + ["cls"])
+    recs = F.array(
+        F.struct(F.col(actual).alias("cls"), F.lit(1).alias("s"), F.lit(0).alias("p"),
+                 (F.col(actual) == F.col(predicted)).cast("int").alias("t")),
+        F.struct(F.col(predicted).alias("cls"), F.lit(0).alias("s"), F.lit(1).alias("p"), F.lit(0).alias("t")),
+    )
+    j = (df.select(*keys, F.inline(recs)).where(F.col("cls").isNotNull())
+         .groupBy(*keys, "cls").agg(F.sum("t").alias("tp"), F.sum("s").alias("support"), F.sum("p").alias("pred")))
     p = F.coalesce(F.try_divide(F.col("tp"), F.col("pred")), F.lit(0.0))
     r = F.coalesce(F.try_divide(F.col("tp"), F.col("support")), F.lit(0.0))
     j = j.withColumns({"precision": p.cast("double"), "recall": r.cast("double")})
@@ -58,7 +66,7 @@ def _per_class(cm: DataFrame, by: str | None = None) -> DataFrame:
 def classification_report(df: DataFrame, actual: str = "actual", predicted: str = "predicted",
                           label_col: str = "row_label") -> DataFrame:
     """Per-class precision, recall, f1 and support, then accuracy, macro and weighted rows."""
-    per = _per_class(confusion_matrix(df, actual, predicted))
+    per = _per_class(df, actual, predicted)
     tot = per.agg(
         F.sum("support").alias("n"), F.sum("tp").alias("correct"),
         F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
@@ -86,7 +94,7 @@ def classification_report(df: DataFrame, actual: str = "actual", predicted: str
 def per_class_report(df: DataFrame, actual: str = "actual", predicted: str = "predicted",
                      label_col: str = "class_label") -> DataFrame:
     """Only the per-class rows of classification_report."""
-    return _per_class(confusion_matrix(df, actual, predicted)).select(
+    return _per_class(df, actual, predicted).select(
         F.col("cls").alias(label_col), "precision", "recall", "f1", "support")
 
 
@@ -94,7 +102,7 @@ def weighted_metrics(df: DataFrame, actual: str = "actual", predicted: str = "pr
                      by: str | None = None, digits: int | None = 4) -> DataFrame:
     """Support-weighted precision, recall, f1 and accuracy (per group when ``by`` is given)."""
     keys = [by] if by else []
-    per = _per_class(confusion_matrix(df, actual, predicted, by), by)
+    per = _per_class(df, actual, predicted, by)
     agg = per.groupBy(*keys).agg(
         F.sum("support").alias("pairs"), F.sum("tp").alias("_correct"),
         F.sum(F.col("precision") * F.col("support")).alias("_wp"),
