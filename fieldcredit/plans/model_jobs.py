@@ -44,7 +44,7 @@ def _signature(folder: str) -> str:
 
 def production_bundle(spark: SparkSession, folder: str):
     """(Trained, bundle uri) of the production recipe on ``folder``, trained once per session."""
-    key = ("production", _signature(folder))
+    key = ("production", _signature(folder), spark.sparkContext.applicationId)
     with _LOCK:
         if key in _CACHE:
             return _CACHE[key]
