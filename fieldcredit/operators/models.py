@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -123,7 +123,7 @@ def scaling_stats(train: DataFrame, features: Sequence[str]) -> tuple[dict, dict
 
 
 def _estimator(member: Member, features_col: str, label_col: str, weight_col: str | None, prefix: str,
-               n_rows: int, class_index: int | None = None, seed: int = 42):
+               n_rows: int, seed: int = 42):
     p = dict(member.params)
     out = dict(probabilityCol=f"{prefix}_prob", rawPredictionCol=f"{prefix}_raw", predictionCol=f"{prefix}_pred")
     if member.kind == "rf":
@@ -170,12 +170,12 @@ def fit_members(train: DataFrame, members: Sequence[Member], labels: Sequence[st
             for ci, _ in enumerate(labels):
                 bin_label = f"_y_{prefix}_{ci}"
                 data = train.withColumn(bin_label, (F.col(label_idx) == F.lit(float(ci))).cast("double"))
-                est = _estimator(m, features_col, bin_label, None, f"{prefix}_c{ci}", n_rows, ci, seed)
+                est = _estimator(m, features_col, bin_label, None, f"{prefix}_c{ci}", n_rows, seed)
                 jobs.append((est, data))
                 cols.append(f"{prefix}_c{ci}_prob")
             specs.append({"kind": "ovr", "cols": cols})
         else:
-            jobs.append((_estimator(m, features_col, label_idx, weight_col, prefix, n_rows, None, seed), train))
+            jobs.append((_estimator(m, features_col, label_idx, weight_col, prefix, n_rows, seed), train))
             specs.append({"kind": "multi", "col": f"{prefix}_prob"})
     if parallel and len(jobs) > 1:
         with ThreadPoolExecutor(max_workers=min(len(jobs), 8)) as pool:
@@ -231,6 +231,3 @@ def feature_importance(model, features: Sequence[str]) -> list[tuple[str, float]
     total = float(imp.sum()) or 1.0
     return [(f, float(v) / total) for f, v in zip(features, imp)]
 
-
-def unfitted_pipeline() -> Pipeline:
-    return Pipeline(stages=[])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,24 +49,19 @@ def write_batched(df: DataFrame, uri: str, rows: int = IMAGE_ROWS_PER_FILE) -> N
 def read_landing_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """List a landing folder as (path, modification_time, length, content).
 
-    ``path`` is relative to ``root`` so ids derived from file names do not
-    depend on where the landing folder is mounted.
+    ``path`` starts at the landing folder's own name ('landing/images/...'),
+    so ids derived from file names do not depend on where it is mounted.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(root)
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(prefix.split(":", 1)[-1].lstrip("/")), "")
+    name = root.rstrip("/").rsplit("/", 1)[-1]
+    rel = F.concat(F.lit(name + "/"), F.regexp_extract("path", r".*?/" + re.escape(name) + r"/(.*)$", 1))
     return files.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"),
                         "length", "content")
 
 
-def _escape(text: str) -> str:
-    import re
-    return re.escape(text)
-
-
 def ingest_csv_dir(spark: SparkSession, src: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """Read landed CSV tables with a header row and inferred types, one per name."""
     out = {}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcredit import FEATURES
-from fieldcredit.functions.rules import ADVICE_TYPE, advisories, clean_status, is_risk, parse_confidence
+from fieldcredit.functions.rules import ADVICE_TYPE, advisories, clean_status, parse_confidence
 from fieldcredit.operators import clean, models
 from fieldcredit.sources import arrays
 from fieldcredit.sources.logs import prediction_rows
@@ -111,6 +111,3 @@ def read_batches(spark: SparkSession, path: str, columns) -> DataFrame:
     """All batch folders of a per-batch sink as one table (without the batch column)."""
     return spark.read.parquet(path).select(*columns)
 
-
-def is_risk_col():
-    return is_risk("predicted_label")

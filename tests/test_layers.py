@@ -137,3 +137,29 @@ def test_bronze_round_trip(spark, data_dir, tmp_path):
     import glob
     for part in glob.glob(str(tmp_path / "bronze" / "images" / "*.parquet")):
         assert pd.read_parquet(part).shape[0] <= 250
+
+
+def test_landing_folder_reader_and_decoder(spark, tmp_path):
+    root = tmp_path / "landing"
+    (root / "images").mkdir(parents=True)
+    np.save(root / "images" / "F1.npy", np.arange(6, dtype=np.uint16).reshape(2, 3))
+    np.save(root / "images" / "F1.v2.npy", np.array([1.0, np.nan], dtype=np.float32))
+    (root / "images" / "F2.npy").write_bytes(b"\x93NUMPY truncated")
+    (root / "images" / "F3.npy").write_bytes(b"")
+    (root / "notes.txt").write_text("made-up note for the test")
+    from fieldcredit.sources import arrays, lake
+    files = lake.read_landing_files(spark, str(root))
+    report = {r["path"]: r for r in arrays.quality_report(files).collect()}
+    assert report["landing/images/F1.npy"]["status"] == "ok"
+    assert report["landing/images/F1.npy"]["dtype"] == "uint16"
+    assert report["landing/images/F1.v2.npy"]["nan_values"] == 1
+    assert report["landing/images/F2.npy"]["status"] == "corrupt"
+    # Spark's file sources never list zero-length files, so an empty upload
+    # has no row here (the listing table marks it 'empty' by its length).
+    assert "landing/images/F3.npy" not in report
+    assert report["landing/notes.txt"]["kind"] == "note" and report["landing/notes.txt"]["status"] == "skipped"
+    images = {r["path"]: r for r in arrays.image_table(files).collect()}
+    assert images["landing/images/F1.npy"]["data"] == [0.0, 1.0, 2.0, 3.0, 4.0, 5.0]
+    assert images["landing/images/F1.npy"]["shape"] == [2, 3]
+    assert images["landing/images/F1.v2.npy"]["data"] == [1.0, None]
+    assert images["landing/images/F1.v2.npy"]["image_id"] == "F1"
