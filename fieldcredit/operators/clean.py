@@ -143,3 +143,22 @@ def missing_keys(features: str | Column, names: Sequence[str]) -> Column:
     m = F.col(features) if isinstance(features, str) else features
     present = sum((F.array_contains(F.map_keys(m), F.lit(n)).cast("int") for n in names), F.lit(0))
     return F.when(m.isNull(), F.lit(len(names))).otherwise(F.lit(len(names)) - present).cast("int")
+
+
+def concat(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union by column name, keeping duplicates and padding absent columns with nulls."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def max_normalize(df: DataFrame, cols: Sequence[str], suffix: str = "_ratio") -> DataFrame:
+    """x / max(x) over the whole table for each column; null where the maximum is zero.
+
+    The maxima come from one aggregate, broadcast as a single row.
+    """
+    top = df.agg(*[F.max(c).alias(f"{c}__max") for c in cols])
+    joined = df.crossJoin(F.broadcast(top))
+    return joined.withColumns({f"{c}{suffix}": F.try_divide(F.col(c), F.col(f"{c}__max")) for c in cols}).drop(
+        *[f"{c}__max" for c in cols])

@@ -22,7 +22,7 @@ from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -94,6 +94,17 @@ class Member:
     name: str = ""
 
 
+def fit_labels(df: DataFrame, col: str = "loan_status", out: str = "label_code"):
+    """Label coder in alphabetical order; coding an unseen label is an error."""
+    return StringIndexer(inputCol=col, outputCol=out, stringOrderType="alphabetAsc",
+                         handleInvalid="error").fit(df)
+
+
+def decode_labels(indexer_model, col: str = "label_code", out: str = "label") -> IndexToString:
+    """The inverse of fit_labels: code back to label."""
+    return IndexToString(inputCol=col, outputCol=out, labels=indexer_model.labels)
+
+
 def imputer_stage(features: Sequence[str], fills: dict) -> SQLTransformer:
     cols = ", ".join(
         f"coalesce(`{c}`, CAST({float(fills[c])!r} AS DOUBLE)) AS `i_{c}`" if fills.get(c) is not None
@@ -197,25 +208,55 @@ def build_bundle(features: Sequence[str], fills: dict, means: dict | None, stds:
     return PipelineModel(stages)
 
 
+def spread_for_scoring(df: DataFrame) -> DataFrame:
+    """Tree-ensemble scoring is CPU-heavy per row: a batch with fewer partitions
+    than the cluster has cores is spread over all of them first."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def score(bundle: PipelineModel, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Scores rows with the bundle: predicted_class, predicted_label, confidence_score,
     all_probabilities and is_risk, beside the ``keep`` columns (all input columns by default)."""
     keep = list(df.columns) if keep is None else list(keep)
-    out = bundle.transform(df)
+    out = bundle.transform(spread_for_scoring(df))
     return out.select(*keep, "predicted_class", "predicted_label", "confidence_score", "all_probabilities",
                       is_risk("predicted_label").alias("is_risk"))
 
 
+_LOADED: dict = {}
+
+
 def save_bundle(bundle: PipelineModel, uri: str) -> None:
     bundle.write().overwrite().save(uri)
+    for key in [k for k in _LOADED if k[0] == uri]:
+        _LOADED.pop(key)
+
 
+def load_bundle(uri: str, reuse: bool = True) -> PipelineModel:
+    """Load a saved bundle; a missing bundle is a clear error.
+
+    Loading large tree ensembles is slow, so a bundle read once is kept for
+    the rest of the Spark application (like a scoring service loading its
+    model at start-up); saving to the same location drops the kept copy.
+    ``reuse=False`` always reads from storage.
+    """
+    from pyspark import SparkContext
 
-def load_bundle(uri: str) -> PipelineModel:
-    """Load a saved bundle; a missing bundle is a clear error."""
+    sc = SparkContext._active_spark_context
+    key = (uri, sc.applicationId if sc else None)
+    if reuse and key in _LOADED:
+        return _LOADED[key]
     try:
-        return PipelineModel.load(uri)
+        bundle = PipelineModel.load(uri)
     except Exception as exc:
         raise FileNotFoundError(f"No model bundle could be loaded from {uri}: {exc}") from exc
+    _LOADED[key] = bundle
+    return bundle
 
 
 def bundle_features(bundle: PipelineModel) -> list[str]:

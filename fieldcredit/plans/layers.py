@@ -145,6 +145,15 @@ def build_gold(silver: DataFrame, recent: DataFrame, carry: tuple = ()) -> DataF
         "loan_status", scoring.loan_status("credit_score")).select(*GOLD_COLUMNS, *carry)
 
 
+def assemble_features(climate: DataFrame, soil: DataFrame, yields: DataFrame) -> DataFrame:
+    """Three separately computed gold inputs joined on field_id (inner).
+
+    build_gold derives all three from one projection of silver instead, which
+    avoids multiplying repeated keys; this join is for inputs that arrive apart.
+    """
+    return climate.join(soil, "field_id").join(yields, "field_id")
+
+
 def gold_from_landed(yields: DataFrame, attributes: DataFrame, files: DataFrame,
                      payloads: DataFrame, carry: tuple = ()) -> DataFrame:
     """Gold rows straight from the landed inputs, as one lazy plan.

@@ -287,7 +287,7 @@ def reload_and_score_job(spark: SparkSession, folder: str) -> DataFrame:
     gold.write.mode("overwrite").parquet(work + "/gold")
     gold = spark.read.parquet(work + "/gold")
     models.save_bundle(trained.bundle, work + "/bundle")
-    loaded = models.load_bundle(work + "/bundle")
+    loaded = models.load_bundle(work + "/bundle", reuse=False)
     before = models.score(trained.bundle, gold, keep=["_row", "field_id"]).select(
         "_row", "field_id", F.col("predicted_label").alias("label_before"),
         F.col("confidence_score").alias("confidence_before"))

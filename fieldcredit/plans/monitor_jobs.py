@@ -9,7 +9,7 @@ from fieldcredit import FEATURES
 from fieldcredit.functions.rules import APPROVED_VERDICTS, extract_audit, extract_feedback, grade
 from fieldcredit.operators.clean import align_features, missing_keys
 from fieldcredit.sources.landed import Landed
-from fieldcredit.sources.logs import cells_array, clean_log, read_ragged
+from fieldcredit.sources.logs import cell_columns, clean_log, read_ragged
 
 # Mean confidence above which the monitor reports 'Optimal'.
 OPTIMAL_CONFIDENCE = 75.0
@@ -24,14 +24,14 @@ def ragged_history(audit: DataFrame) -> DataFrame:
 
 def audit_entries(audit: DataFrame) -> DataFrame:
     """Verdict, confidence and time parsed from raw lines; lines without a verdict drop."""
-    parsed = read_ragged(audit).select("line_id", extract_audit(cells_array()).alias("e"))
+    parsed = read_ragged(audit).select("line_id", extract_audit(cell_columns()).alias("e"))
     return parsed.where(F.col("e.verdict").isNotNull()).select(
         "line_id", "e.time", "e.verdict", "e.confidence")
 
 
 def feedback_entries(audit: DataFrame) -> DataFrame:
     """The looser parse of the same lines (verdict case kept, score text)."""
-    parsed = read_ragged(audit).select("line_id", extract_feedback(cells_array()).alias("e"))
+    parsed = read_ragged(audit).select("line_id", extract_feedback(cell_columns()).alias("e"))
     return parsed.where(F.col("e.verdict").isNotNull()).select(
         "line_id", "e.time", "e.verdict", "e.score")
 

@@ -10,32 +10,53 @@ from fieldcredit.functions.rules import clean_status, fixed, parse_confidence
 # Cells of one raw history line.
 HISTORY_WIDTH = 7
 
-# A comma outside double quotes: followed by an even number of quotes.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# CSV reading of one history line: quoted cells keep their commas, doubled
+# quotes inside them stand for one quote, and no text counts as null.
+CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "PERMISSIVE",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "maxCharsPerColumn": "-1", "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
 
-
-def split_cells(line: str | Column) -> Column:
-    """Cells of a comma-separated line; quoted cells keep their commas and lose their quotes."""
-    raw = F.split(F.col(line) if isinstance(line, str) else line, _SPLIT_OUTSIDE_QUOTES, -1)
-    return F.transform(raw, lambda c: F.when(
-        c.rlike(r'^".*"$'), F.replace(F.regexp_extract(c, r'^"(.*)"$', 1), F.lit('""'), F.lit('"'))
-    ).otherwise(c))
+# Marker cell appended to every line; its position gives the line's cell count.
+_END = "\u0001"
 
 
 def read_ragged(lines: DataFrame, width: int = HISTORY_WIDTH, line: str = "line",
                 key: str = "line_id") -> DataFrame:
     """Rows of ``width`` text cells: longer lines are skipped, shorter ones padded with nulls.
 
-    Cells stay untrimmed text; an empty line is one empty cell.
+    Lines are parsed by Spark's CSV reader (linear time, no regular
+    expressions).  A marker cell appended to each line tells real empty cells
+    from padding.  Cells stay untrimmed text; an empty line is one empty cell.
+    Kept rows come out of a generator rather than a filter, so the optimizer
+    cannot copy the CSV parse into the filter condition.
     """
-    cells = split_cells(line)
-    parsed = lines.select(key, cells.alias("_cells"))
-    kept = parsed.where(F.size("_cells") <= width)
-    return kept.select(key, *[F.get(F.col("_cells"), i).alias(f"c{i + 1}") for i in range(width)])
-
-
-def cells_array(width: int = HISTORY_WIDTH) -> Column:
-    return F.array(*[F.col(f"c{i + 1}") for i in range(width)])
+    n = width + 2
+    schema = ", ".join(f"_t{i} string" for i in range(1, n + 1))
+    parsed = lines.select(key, F.from_csv(F.concat(F.col(line), F.lit("," + _END)), F.lit(schema),
+                                          CSV_OPTIONS).alias("_p"))
+    toks = [F.col(f"_p._t{i}") for i in range(1, n + 1)]
+    marker_at = F.array_position(F.array(*toks), _END)
+    # An unclosed quote swallows the marker into the last real cell.
+    holder = F.array_position(F.array(*[F.coalesce(t.endswith("," + _END), F.lit(False)) for t in toks]),
+                              True)
+    counted = parsed.select(key, "_p", F.when(marker_at > 0, marker_at - 1).otherwise(holder).alias("_n"))
+    cells = []
+    for i in range(1, width + 1):
+        tok = F.col(f"_p._t{i}")
+        real = F.when(tok.endswith("," + _END), F.expr(f"substring(_p._t{i}, 1, length(_p._t{i}) - 2)")) \
+            .otherwise(F.coalesce(tok, F.lit("")))
+        cells.append(F.when(F.lit(i) <= F.col("_n"), real).alias(f"c{i}"))
+    row = F.struct(*cells)
+    keep = (F.col("_n") >= 1) & (F.col("_n") <= width)
+    row_type = f"array<struct<{', '.join(f'c{i}:string' for i in range(1, width + 1))}>>"
+    kept = counted.select(key, F.explode(F.when(keep, F.array(row)).otherwise(F.array().cast(row_type)))
+                          .alias("_r"))
+    return kept.select(key, *[F.col(f"_r.c{i}").alias(f"c{i}") for i in range(1, width + 1)])
+
+
+def cell_columns(width: int = HISTORY_WIDTH) -> list[Column]:
+    """The cell columns c1 .. c<width> of read_ragged, in order."""
+    return [F.col(f"c{i + 1}") for i in range(width)]
 
 
 def read_ragged_text(spark, path: str, width: int = HISTORY_WIDTH) -> DataFrame:

@@ -119,9 +119,10 @@ def test_ragged_lines_are_padded_or_skipped(spark):
 
 def test_audit_extraction(spark):
     # Made-up history cells for the test.
-    cells = spark.createDataFrame([([" nan", "1.2.3", "standard_eligible", "4.0", "87.5", "12:00"],),
-                                   (["42", "x"],)], "cells array<string>")
-    out = cells.select(rules.extract_audit("cells").alias("e")).collect()
+    cells = spark.createDataFrame([(" nan", "1.2.3", "standard_eligible", "4.0", "87.5", "12:00"),
+                                   ("42", "x", None, None, None, None)],
+                                  ", ".join(f"c{i} string" for i in range(1, 7)))
+    out = cells.select(rules.extract_audit([f"c{i}" for i in range(1, 7)]).alias("e")).collect()
     assert (out[0]["e"]["verdict"], out[0]["e"]["confidence"], out[0]["e"]["time"]) == (
         "STANDARD_ELIGIBLE", "87.5", "12:00")
     assert out[1]["e"]["verdict"] is None
@@ -140,3 +141,26 @@ def test_malformed_climate_payload_falls_back(spark):
 def test_image_id_stops_at_first_dot(spark):
     df = spark.createDataFrame([("landing/images/abc.v2.npy",)], "path string")
     assert df.select(arrays.image_id("path").alias("i")).first()["i"] == "abc"
+
+
+def test_label_codes_round_trip_and_unseen_label(spark):
+    from fieldcredit.operators import models
+    df = spark.createDataFrame([("STANDARD_ELIGIBLE",), ("HIGH_RISK",), ("PREMIUM_ELIGIBLE",), ("HIGH_RISK",)], "loan_status string")
+    coder = models.fit_labels(df)
+    assert list(coder.labels) == ["HIGH_RISK", "PREMIUM_ELIGIBLE", "STANDARD_ELIGIBLE"]
+    back = models.decode_labels(coder).transform(coder.transform(df)).collect()
+    assert all(r["label"] == r["loan_status"] for r in back)
+    unseen = spark.createDataFrame([("APPROVED",)], "loan_status string")
+    with pytest.raises(Exception):
+        coder.transform(unseen).collect()
+
+
+def test_concat_and_max_normalize(spark):
+    a = spark.createDataFrame([(1, 2.0)], "k int, x double")
+    b = spark.createDataFrame([(2, 0.0, "z")], "k int, x double, extra string")
+    both = clean.concat([a, b, a])
+    assert both.count() == 3 and "extra" in both.columns
+    ratios = clean.max_normalize(both, ["x"]).orderBy("k").collect()
+    assert [r["x_ratio"] for r in ratios] == [1.0, 1.0, 0.0]
+    zeros = clean.max_normalize(spark.createDataFrame([(0.0,)], "x double"), ["x"]).first()
+    assert zeros["x_ratio"] is None

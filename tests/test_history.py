@@ -1,5 +1,6 @@
 """History-line parsers against a plain Python reading of the same rules."""
 
+import csv
 import re
 
 import pandas as pd
@@ -11,23 +12,8 @@ WIDTH = 7
 
 
 def split_line(line):
-    cells, cur, quoted = [], [], False
-    for ch in line:
-        if ch == '"':
-            quoted = not quoted
-            cur.append(ch)
-        elif ch == "," and not quoted:
-            cells.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-    cells.append("".join(cur))
-    out = []
-    for c in cells:
-        if len(c) >= 2 and c.startswith('"') and c.endswith('"'):
-            c = c[1:-1].replace('""', '"')
-        out.append(c)
-    return out
+    """Cells of one line as Python's csv module reads them."""
+    return next(csv.reader([line])) if line else [""]
 
 
 def ragged(lines):
