@@ -332,9 +332,13 @@ def classification_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weighted_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = logged_pairs(spark, folder)
+    pairs = logged_pairs(spark, folder).select("request_id", "actual", "predicted")
     req = Landed(spark, folder).score_requests.select("request_id", "channel").dropDuplicates(["request_id"])
-    tagged = pairs.join(req, "request_id", "left").select(
+    # Log rows without a request id (a large share) skip the join instead of
+    # all hashing to one partition as null keys.
+    unmatched = pairs.where(F.col("request_id").isNull()).withColumn("channel", F.lit(None).cast("string"))
+    matched = pairs.where(F.col("request_id").isNotNull()).join(req, "request_id", "left")
+    tagged = unmatched.unionByName(matched).select(
         "actual", "predicted", F.explode(F.array_compact(F.array(F.lit("ALL"), F.col("channel")))).alias("group_name"))
     return metrics.weighted_metrics(tagged, by="group_name", digits=4)
 
