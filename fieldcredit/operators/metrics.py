@@ -125,32 +125,39 @@ def accuracy(df: DataFrame, actual: str = "actual", predicted: str = "predicted"
         "pairs", "correct", F.try_divide(F.col("correct"), F.col("pairs")).cast("double").alias("accuracy"))
 
 
-def pr_curve(df: DataFrame, score: str, positive: str | None = None, actual: str = "actual",
-             is_positive: str | None = None, buckets: int = CURVE_BUCKETS) -> DataFrame:
-    """Precision and recall at every distinct score (predicting positive when score >= t), plus the end point.
-
-    Scores are first reduced to distinct values; running sums from the top
-    are split by score-range buckets so no single task orders every value.
-    """
+def _curve(df: DataFrame, score: str, positive: str | None, actual: str, is_positive: str | None,
+           buckets: int) -> DataFrame:
+    """Per distinct score: positives at it (_pt), cumulative tp and fp from the top, and P."""
     pos = F.col(is_positive) if is_positive else (F.col(actual) == F.lit(positive))
     per = (df.where(F.col(score).isNotNull())
            .groupBy(F.col(score).alias("threshold"))
-           .agg(F.count_if(pos).alias("_p"), F.count_if(~pos).alias("_n")))
+           .agg(F.count_if(pos).alias("_pt"), F.count_if(~pos).alias("_nt")))
     rng = per.agg(F.min("threshold").alias("_lo"), F.max("threshold").alias("_hi"),
-                  F.sum("_p").alias("_positives"))
+                  F.sum("_pt").alias("_positives"), F.sum(F.col("_pt") + F.col("_nt")).alias("_pairs"))
     width = F.try_divide(F.col("_hi") - F.col("_lo"), F.lit(float(buckets)))
     b = per.crossJoin(F.broadcast(rng)).withColumn(
         "_b", F.least(F.coalesce(F.floor(F.try_divide(F.col("threshold") - F.col("_lo"), width)), F.lit(0)),
                       F.lit(buckets - 1)))
-    sums = b.groupBy("_b").agg(F.sum("_p").alias("_bp"), F.sum("_n").alias("_bn"))
+    # One row per score bucket: the offsets of every bucket come from this small table.
+    sums = b.groupBy("_b").agg(F.sum("_pt").alias("_bp"), F.sum("_nt").alias("_bn"))
     above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offs = sums.select("_b", F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_op"),
                        F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_on"))
     inner = Window.partitionBy("_b").orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    cum = b.join(F.broadcast(offs), "_b").select(
-        "threshold", "_positives",
-        (F.col("_op") + F.sum("_p").over(inner)).alias("tp"),
-        (F.col("_on") + F.sum("_n").over(inner)).alias("fp"))
+    return b.join(F.broadcast(offs), "_b").select(
+        "threshold", "_pt", "_positives", "_pairs",
+        (F.col("_op") + F.sum("_pt").over(inner)).alias("tp"),
+        (F.col("_on") + F.sum("_nt").over(inner)).alias("fp"))
+
+
+def pr_curve(df: DataFrame, score: str, positive: str | None = None, actual: str = "actual",
+             is_positive: str | None = None, buckets: int = CURVE_BUCKETS) -> DataFrame:
+    """Precision and recall at every distinct score (predicting positive when score >= t), plus the end point.
+
+    Scores are first reduced to distinct values; running sums from the top
+    are split by score-range buckets so no single task orders every value.
+    """
+    cum = _curve(df, score, positive, actual, is_positive, buckets)
     curve = cum.select(
         "threshold", F.col("tp").cast("bigint").alias("tp"), F.col("fp").cast("bigint").alias("fp"),
         (F.col("tp") / (F.col("tp") + F.col("fp"))).cast("double").alias("precision"),
@@ -161,23 +168,19 @@ def pr_curve(df: DataFrame, score: str, positive: str | None = None, actual: str
 
 
 def average_precision(df: DataFrame, score: str, positive: str | None = None, actual: str = "actual",
-                      is_positive: str | None = None) -> DataFrame:
+                      is_positive: str | None = None, buckets: int = CURVE_BUCKETS) -> DataFrame:
     """Step-wise average precision: sum over thresholds of (positives at t / P) * precision(t).
 
     This equals the sum of (recall - previous recall) * precision in
     descending threshold order, without needing an ordered pass.
     """
-    pos = F.col(is_positive) if is_positive else (F.col(actual) == F.lit(positive))
-    curve = pr_curve(df, score, positive, actual, is_positive).where(F.col("threshold").isNotNull())
-    per = (df.where(F.col(score).isNotNull()).groupBy(F.col(score).alias("threshold"))
-           .agg(F.count_if(pos).alias("_pt")))
-    tot = df.where(F.col(score).isNotNull()).agg(F.count_if(pos).alias("positives"),
-                                                 F.count(F.lit(1)).alias("pairs"))
-    s = curve.join(per, "threshold").agg(F.sum(F.col("_pt") * F.col("precision")).alias("_s"))
-    return tot.crossJoin(s).select(
-        F.col("positives").cast("bigint"), F.col("pairs").cast("bigint"),
-        F.when(F.col("positives") > 0, F.coalesce(F.col("_s"), F.lit(0.0)) / F.col("positives"))
-        .alias("average_precision"))
+    cum = _curve(df, score, positive, actual, is_positive, buckets)
+    s = cum.agg(F.sum(F.col("_pt") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_s"),
+                F.max("_positives").alias("positives"), F.max("_pairs").alias("pairs"))
+    return s.select(
+        F.coalesce(F.col("positives"), F.lit(0)).cast("bigint").alias("positives"),
+        F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
+        F.when(F.col("positives") > 0, F.col("_s") / F.col("positives")).alias("average_precision"))
 
 
 def prediction_audit(df: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
