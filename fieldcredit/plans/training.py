@@ -82,7 +82,8 @@ def prepare(gold: DataFrame, recipe: Recipe) -> tuple[DataFrame, dict]:
     rows = gold
     if recipe.mean_score:
         rows = clean.impute_mean(rows, ["credit_score"])
-    rows = clean.fill_values(rows, clean.median_values(gold, list(recipe.median_cols)), list(recipe.median_cols))
+    fills = {c: meds[c] for c in recipe.median_cols if meds.get(c) is not None}
+    rows = rows.fillna(fills) if fills else rows
     feats = list(FEATURES)
     if recipe.engineered:
         rows = rows.withColumns({"rain_efficiency": scoring.rain_efficiency(),
