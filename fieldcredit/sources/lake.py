@@ -75,3 +75,10 @@ def text_notes(files: DataFrame) -> DataFrame:
     """The '.txt' files of a landing listing as (name, content), content unchanged."""
     return files.where(F.col("path").endswith(".txt")).select(
         F.substring_index("path", "/", -1).alias("name"), "content")
+
+
+def ingest_text_files(spark: SparkSession, src: str) -> DataFrame:
+    """Every '*.txt' file under ``src`` as (name, content), content unchanged."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.txt").load(src))
+    return files.select(F.substring_index("path", "/", -1).alias("name"), "content")
