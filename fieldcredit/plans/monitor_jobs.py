@@ -202,7 +202,7 @@ def align_request_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 _CLEAN_LOG_CTE = r"""
 WITH b AS (
-  SELECT field_id, "timestamp", request_id,
+  SELECT field_id, "timestamp", request_id, confidence,
          CASE WHEN regexp_extract(target_label, '(\S+)\s*$', 1) <> ''
               THEN upper(regexp_extract(target_label, '(\S+)\s*$', 1)) END AS verdict,
          CASE WHEN regexp_matches(trim(replace(confidence, '%', '')),
@@ -271,3 +271,24 @@ SELECT request_id,
                       + list_contains(map_keys(features), 'organic_matter')::INT) END AS INTEGER) AS missing_keys
 FROM score_requests
 """
+
+CONFIDENCE_TREND_SQL = _CLEAN_LOG_CTE + """
+, top AS (
+  SELECT * FROM c
+  ORDER BY "timestamp" DESC, request_id DESC NULLS LAST, confidence DESC NULLS LAST
+  LIMIT 20
+)
+SELECT CAST(row_number() OVER (ORDER BY "timestamp", request_id NULLS FIRST, confidence NULLS FIRST) AS INTEGER)
+         AS position,
+       "timestamp", verdict, confidence_pct, confidence_pct < 75 AS risk_zone
+FROM top
+"""
+
+SCORE_DRIFT_BY_MONTH_SQL = _CLEAN_LOG_CTE + """
+SELECT date_trunc('month', "timestamp") AS month, count(*) AS predictions,
+       avg(confidence_pct) AS mean_confidence,
+       count(*) FILTER (WHERE verdict = 'HIGH_RISK') / count(*) AS high_risk_share,
+       count(*) FILTER (WHERE verdict IN ('ELIGIBLE', 'STANDARD', 'APPROVED', 'STANDARD_ELIGIBLE',
+                                          'PREMIUM_ELIGIBLE')) / count(*) AS approval_rate
+FROM c WHERE verdict IS NOT NULL GROUP BY 1
+"""

@@ -16,6 +16,8 @@ CASES = [
     ("monitor_kpis", M.monitor_kpis_job, M.MONITOR_KPIS_SQL),
     ("align_request_features", M.align_request_features_job, M.ALIGNED_REQUEST_FEATURES_SQL),
     ("requests_per_field", M.requests_per_field_job, M.REQUESTS_PER_FIELD_SQL),
+    ("confidence_trend", M.confidence_trend_job, M.CONFIDENCE_TREND_SQL),
+    ("score_drift_by_month", M.score_drift_by_month_job, M.SCORE_DRIFT_BY_MONTH_SQL),
 ]
 
 TABLES = ["field_yields", "field_attributes", "climate_payloads", "score_requests", "prediction_log",
