@@ -109,8 +109,10 @@ def random_oversample_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # Training recipes.
 
-def _finish(spark, trained, recipe, work, run_table=None, run_name=None):
-    models.save_bundle(trained.bundle, work + "/bundle")
+def _finish(spark, trained, recipe, work, run_table=None, run_name=None, saved_uri=None):
+    """Save the bundle (unless ``saved_uri`` already holds it), the metrics and the run record."""
+    if saved_uri is None:
+        models.save_bundle(trained.bundle, work + "/bundle")
     T.write_metrics(trained, work + "/metrics", spark)
     record = T.run_record(trained, run_name or f"{recipe.name}-{os.path.basename(work)}", recipe, spark)
     T.append_run(record, run_table or (shared_root(spark) + "/fieldcredit/runs"))
@@ -119,7 +121,7 @@ def _finish(spark, trained, recipe, work, run_table=None, run_name=None):
 
 def train_production_model_job(spark: SparkSession, folder: str) -> DataFrame:
     trained, uri, work = production_bundle(spark, folder)
-    _finish(spark, trained, T.RECIPES["production"], work)
+    _finish(spark, trained, T.RECIPES["production"], work, saved_uri=uri)
     return trained.report
 
 
@@ -260,9 +262,9 @@ def feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_training_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    trained, _, work = production_bundle(spark, folder)
+    trained, uri, work = production_bundle(spark, folder)
     table = run_folder(spark, "runs") + "/runs"
-    return _finish(spark, trained, T.RECIPES["production"], work, run_table=table)
+    return _finish(spark, trained, T.RECIPES["production"], work, run_table=table, saved_uri=uri)
 
 
 # Scoring.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 import time
 from dataclasses import dataclass, field
 
@@ -27,6 +28,8 @@ from fieldcredit.plans.analysis_jobs import balanced_weights
 SEED = 42
 TEST_SIZE = 0.2
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Recipe:
@@ -165,6 +168,16 @@ def train(gold: DataFrame, recipe: Recipe, work: str, members=None, weights=None
     spark = gold.sparkSession
     started = dt.datetime.now(dt.timezone.utc)
     t0 = time.time()
+    marks = [time.time()]
+
+    def mark(step):
+        marks.append(time.time())
+        log.info("%s: %s took %.1f s", recipe.name, step, marks[-1] - marks[-2])
+
+    # The input is read several times (medians, class sizes, the split):
+    # materialise it once in the run folder.
+    gold.write.mode("overwrite").parquet(work + "/input")
+    gold = spark.read.parquet(work + "/input")
     rows, fills = prepare(gold, recipe)
     feats = list(FEATURES) + (list(ENGINEERED) if recipe.engineered else [])
     if split_rows is None:
@@ -174,10 +187,13 @@ def train(gold: DataFrame, recipe: Recipe, work: str, members=None, weights=None
     labels = sorted(r[0] for r in parts.select(TARGET).distinct().collect())
     train_part = parts.where(F.col("part") == "train")
     n_train = train_part.count()
+    mark("prepare and split")
     res, means, stds = resample(train_part, recipe, feats, work + "/smote")
     res.write.mode("overwrite").parquet(work + "/train_rows")
     res = spark.read.parquet(work + "/train_rows")
+    mark("scale and resample")
     fitted, specs = fit_ensemble(res, recipe, feats, labels, members)
+    mark("fit members")
     fill_all = {c: fills.get(c) for c in feats}
     bundle = models.build_bundle(feats, fill_all, means, stds, fitted, specs,
                                  weights or recipe.weights or [1.0] * len(specs), labels)
@@ -188,6 +204,7 @@ def train(gold: DataFrame, recipe: Recipe, work: str, members=None, weights=None
     pairs = scored.select(F.col(TARGET).alias("actual"), F.col("predicted_label").alias("predicted"))
     report = metrics.per_class_report(pairs)
     wm = metrics.weighted_metrics(pairs, digits=None).first()
+    mark("score the hold-out")
     return Trained(bundle, labels, feats, scored, report, n_train, wm["accuracy"], wm["f1"], fitted, specs,
                    started, time.time() - t0, means, stds)
 
