@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldcredit.functions.rules import display_name
 from fieldcredit.functions.scoring import round_half_even
+from fieldcredit.session import shared_root
 
 # Score buckets used to split running sums over thresholds into parallel work.
 CURVE_BUCKETS = 1000
@@ -132,6 +133,10 @@ def _curve(df: DataFrame, score: str, positive: str | None, actual: str, is_posi
     per = (df.where(F.col(score).isNotNull())
            .groupBy(F.col(score).alias("threshold"))
            .agg(F.count_if(pos).alias("_pt"), F.count_if(~pos).alias("_nt")))
+    # Every later step reads this per-score table; checkpointing it (in the
+    # cluster's checkpoint folder) computes the input pairs once.
+    shared_root(df.sparkSession)
+    per = per.checkpoint(eager=True)
     rng = per.agg(F.min("threshold").alias("_lo"), F.max("threshold").alias("_hi"),
                   F.sum("_pt").alias("_positives"), F.sum(F.col("_pt") + F.col("_nt")).alias("_pairs"))
     width = F.try_divide(F.col("_hi") - F.col("_lo"), F.lit(float(buckets)))
