@@ -23,6 +23,12 @@ RANK_BUCKETS = 256
 ROWS_PER_BUCKET = 1_000_000
 
 
+# Largest number of points a starting grid cell of the neighbour search should hold,
+# and how many times a starting width may be halved to get there.
+CELL_POINTS = 64
+MAX_HALVINGS = 10
+
+
 def buckets_for(largest_class: int) -> int:
     """Enough buckets that no ranking window holds more than ~ROWS_PER_BUCKET rows."""
     return max(RANK_BUCKETS, math.ceil(largest_class / ROWS_PER_BUCKET))
@@ -161,6 +167,17 @@ def nearest_neighbours(points: DataFrame, cols: Sequence[str], label: str, k: in
         F.greatest(*[F.max(c) - F.min(c) for c in cols]).alias("_span"))
     width0 = F.greatest(F.col("_span") / F.pow(F.col("_n").cast("double"), F.lit(1.0 / d)) * 2, F.lit(1e-9))
     todo = points.join(F.broadcast(stats.select(label, width0.alias("_w"), "_span")), label)
+    # Dense regions start finer: a point whose cell holds more than
+    # CELL_POINTS points starts with a width halved often enough to thin the
+    # cell out (resolution stays exact at any width).
+    keys0 = [F.floor(F.col(c) / F.col("_w")).cast("long").alias(f"_g{i}") for i, c in enumerate(cols)]
+    occ = todo.select(label, *keys0).groupBy(label, *[f"_g{i}" for i in range(d)]).agg(
+        F.count(F.lit(1)).alias("_occ"))
+    todo = todo.select("*", *keys0).join(occ, [label] + [f"_g{i}" for i in range(d)])
+    halvings = F.least(F.greatest(F.ceil(F.log2(F.col("_occ") / F.lit(float(CELL_POINTS))) / F.lit(float(d))),
+                                  F.lit(0)), F.lit(MAX_HALVINGS))
+    todo = todo.withColumn("_w", F.col("_w") / F.pow(F.lit(2.0), halvings)).drop(
+        "_occ", *[f"_g{i}" for i in range(d)])
     found = []
     import itertools
     offsets = list(itertools.product((-1, 0, 1), repeat=d))

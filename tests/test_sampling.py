@@ -103,3 +103,20 @@ def test_smote_rejects_tiny_class(spark):
     df = labelled_rows(spark, {"HIGH_RISK": 9, "PREMIUM_ELIGIBLE": 1}, dup=False)
     with pytest.raises(ValueError):
         sampling.smote(df, FEATS, "loan_status", k=1)
+
+
+def test_neighbours_exact_in_dense_cluster(spark):
+    rng = np.random.default_rng(5)
+    dense = rng.normal(0, 0.001, size=(300, 4))
+    sparse = rng.normal(0, 5, size=(40, 4))
+    pts = np.vstack([dense, sparse]).round(6)
+    rows = [(f"p{i}", 1, "A", *map(float, p)) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "_pid string, _copies long, loan_status string, a double, b double, "
+                                     "c double, d double")
+    nn = {r["_pid"]: r["_nn_pid"] for r in sampling.nearest_neighbours(df, FEATS, "loan_status", 1).collect()}
+    assert len(nn) == len(pts)
+    for i, p in enumerate(pts):
+        d = np.sqrt(((pts - p) ** 2).sum(axis=1))
+        d[i] = np.inf
+        j = int(nn[f"p{i}"][1:])
+        assert np.isclose(d[j], d.min())
