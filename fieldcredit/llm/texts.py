@@ -25,6 +25,10 @@ AS_IS = np.arange(256, dtype=np.uint8)
 LOWER = AS_IS.copy()
 LOWER[65:91] += 32
 IS_SPACE = np.isin(AS_IS, list(SPACES))
+IS_LETTER = (LOWER >= 97) & (LOWER <= 122) | (AS_IS >= 128)
+IS_DIGIT = (AS_IS >= 48) & (AS_IS <= 57)
+#: Lower case; every ASCII character but letters and digits parts words.
+PLAIN = np.where(IS_LETTER | IS_DIGIT, LOWER, 32).astype(np.uint8)
 
 
 def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:

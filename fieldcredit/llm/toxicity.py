@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .fitting import fit_in_task, fit_isotonic, labelled_sample, score_texts, sigmoid
-from .texts import LOWER, Block, blocks
+from .texts import AS_IS, IS_DIGIT, IS_LETTER, PLAIN, Block, blocks
 
 SAMPLE_ROWS = 8000
 MIN_SCORE = 0.3
@@ -23,12 +23,8 @@ TREES, DEPTH, RATE, BINS = 80, 3, 0.15, 32
 PRONOUNS = ("you your yours yourself du dich dir dein deine euch euer tu te toi ton ta vous votre vos "
             "tú ti tus usted ustedes vosotros").split()
 
-_bytes = np.arange(256)
-_letter = ((_bytes | 32) >= 97) & ((_bytes | 32) <= 122) | (_bytes >= 128)
-_digit = (_bytes >= 48) & (_bytes <= 57)
-#: Lower case; every ASCII character but letters and digits parts words.
-PLAIN = np.where(_letter | _digit, LOWER, 32).astype(np.uint8)
-_disguise = _digit | np.isin(_bytes, list(b"*@$!#"))
+#: Characters that stand for letters in disguised words.
+_disguise = IS_DIGIT | np.isin(AS_IS, list(b"*@$!#"))
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -87,12 +83,12 @@ def features(lexicon: tuple[np.ndarray, np.ndarray], data: np.ndarray, bounds: n
     upper = (data >= 65) & (data <= 90)
     disguised = np.zeros(len(data), bool)
     if len(data) > 2:
-        letter = _letter[data]
+        letter = IS_LETTER[data]
         disguised[1:-1] = letter[:-2] & _disguise[data[1:-1]] & letter[2:]
     return np.stack([
         hits, hits / count, total, total / count, strong, strong / count, top, near,
         block.per_text(upper) / size, block.per_text(data == 33) / size, block.per_text(data == 63) / size,
-        block.per_text((data < 128) & ~_letter[data] & ~_digit[data] & (data > 32)) / size,
+        block.per_text((data < 128) & ~IS_LETTER[data] & ~IS_DIGIT[data] & (data > 32)) / size,
         block.per_text(disguised) / count, np.log(count),
     ], 1)
 
