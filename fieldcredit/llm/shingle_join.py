@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +63,15 @@ def counted(values: DataFrame, hashes) -> Broadcast:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total, waiting, size = np.zeros(COUNTERS, np.int64), [], 0
         for batch in batches:
             for found in hashes(batch):
-                total += np.bincount(_counter(found), minlength=COUNTERS)
+                waiting.append(found)
+                size += len(found)
+                if size >= COUNTERS:  # many at once, for each count goes over the whole table
+                    total += np.bincount(_counter(np.concatenate(waiting)), minlength=COUNTERS)
+                    waiting, size = [], 0
+        total += np.bincount(_counter(np.concatenate([np.zeros(0, np.uint64), *waiting])), minlength=COUNTERS)
         yield from parts({k: x for k, x in enumerate(total.reshape(SLICES, -1)) if x.any()})
 
     def parts(tables: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -221,21 +227,16 @@ def _near_links(documents: DataFrame, nodes: DataFrame, size: int, percent: int,
     # a filter of fixed size keeps most texts that have no neighbour out of the shuffle; the join is exact
     wanted = counted(nodes.select("set_key", "doc_id"), lambda b: [chosen(column(b, "set_key"), column(b, "doc_id"))])
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
-            keys, rows, found = [], [], []
-            for row, s in shingle_sets(batch.column("text"), size):
-                if len(s) and ids[row] is not None:
-                    key = set_key(s)
-                    if wanted.value[_counter(chosen(np.array([key]), np.array([ids[row]])))[0]]:
-                        keys.append(key)
-                        rows.append(ids[row])
-                        found.append(s.tobytes())
-            yield pa.record_batch({"key": pa.array(keys, pa.int64()), "id": pa.array(rows, pa.int64()),
-                                   "shingles": pa.array(found, pa.binary())})
-
-    found = documents.select("doc_id", "text").mapInArrow(sets, "key long, id long, shingles binary")
+            ids = batch.column("doc_id")
+            keys = np.array([set_key(s) if len(s) else 0 for _, s in shingle_sets(batch.column("text"), size)], np.int64)
+            there = wanted.value[_counter(chosen(keys, pc.fill_null(ids, 0).to_numpy().astype(np.int64)))] > 0
+            found = pa.record_batch([pa.array(keys), ids, batch.column("text")], names=["key", "id", "text"])
+            yield found.filter(pa.array(there))
+
+    # texts are shuffled and not their sets, for they pack to a third of the size
+    found = documents.select("doc_id", "text").mapInArrow(near, "key long, id long, text string")
     sizes = nodes.groupBy("area").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     placed = nodes.join(sizes, "area").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
@@ -243,7 +244,7 @@ def _near_links(documents: DataFrame, nodes: DataFrame, size: int, percent: int,
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
     units = found.join(placed, (F.col("key") == F.col("set_key")) & (F.col("id") == F.col("doc_id"))).select(
-        "area", "block", "set_key", "shingles", F.explode(meets).alias("unit")).select("area", "unit.i", "unit.j", "block", "set_key", "shingles")
+        "area", "block", "set_key", "text", F.explode(meets).alias("unit")).select("area", "unit.i", "unit.j", "block", "set_key", "text")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, held = None, {}
@@ -251,18 +252,18 @@ def _near_links(documents: DataFrame, nodes: DataFrame, size: int, percent: int,
         def solved() -> pa.RecordBatch:
             keys = np.array(list(held), np.int64)
             blocks_of = [b for b, _ in held.values()]
-            sets = [np.frombuffer(s, np.uint64) for _, s in held.values()]
+            sets = [s for _, s in shingle_sets(pa.array([t for _, t in held.values()], pa.string()), size)]
             groups = linked(sets, percent, blocks_of.count(unit[1]) if unit[1] != unit[2] else None)
             other = keys[groups] != keys
             return pa.record_batch({"a": pa.array(keys[other]), "b": pa.array(keys[groups][other])})
 
         for batch in batches:
-            for area, i, j, block, key, s in zip(*(batch.column(k).to_pylist() for k in range(6))):
+            for area, i, j, block, key, text in zip(*(batch.column(k).to_pylist() for k in range(6))):
                 if (area, i, j) != unit:
                     if len(held) > 1:
                         yield solved()
                     unit, held = (area, i, j), {}
-                held[key] = block, s
+                held[key] = block, text
         if len(held) > 1:
             yield solved()
 
