@@ -1,8 +1,8 @@
 """N-gram Jaccard join: which texts share nearly all their word shingles, and the groups that forms.
 
 1. A table of shingle counts over the corpus orders shingles from rare to common. Two sets that
-   are similar enough share one of their few rarest, so only texts that do can link. Chains of
-   such texts form neighbourhoods.
+   are similar enough share one of their few rarest, so only texts that do, and are of similar
+   size, can link. Chains of such texts form neighbourhoods.
 2. Each neighbourhood goes through a signature tree. Its nodes hold the range of set sizes and the
    OR of their sets' token bitmaps. Pairs of nodes are followed down together, and dropped when
    even the largest overlap they allow is too small, or when all their sets are linked already.
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -28,7 +28,7 @@ from .texts import LOWER, Block, blocks, mixed, shingles
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
 SLICES = 64
 BLOCK_SETS = 2048
 BLOCK_SHINGLES = 1 << 21
@@ -282,12 +282,17 @@ def similar_groups(documents: DataFrame, folder: str, size: int = SHINGLE_WORDS,
     """
     counts = counted(documents.select("text"), lambda b: (s for _, s in shingle_sets(b.column("text"), size)))
     rows = kept(_sketches(documents, counts, size, percent), f"{folder}/sketches")
-    sets = kept(rows.where("set_key is not null").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id")), f"{folder}/sets")
-
-    rare = rows.where("set_key is not null").select("set_key", F.explode("rarest").alias("shingle"))
-    shared = rare.groupBy("shingle").agg(F.min("set_key").alias("a"), F.max("set_key").alias("z")).where("a < z")
-    near = rare.join(shared.select("shingle", "a"), "shingle").select("a", F.col("set_key").alias("b"))
-    areas = components(near, f"{folder}/areas")
+    sets = kept(rows.where("set_key is not null").groupBy("set_key", "n_shingles").agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("rarest").alias("rarest")), f"{folder}/sets")
+
+    # Of the sets that share a rare shingle, each is tied to the next smaller one if both could be similar.
+    # Sets between two of similar size are of similar size too, so these chains hold every possible pair.
+    rare = sets.select("set_key", "n_shingles", F.explode("rarest").alias("shingle"))
+    sets = sets.drop("rarest")
+    rising = Window.partitionBy("shingle").orderBy("n_shingles", "set_key")
+    near = rare.select(F.col("set_key").alias("a"), F.lag("set_key").over(rising).alias("b"),
+                       (100 * F.lag("n_shingles").over(rising) >= percent * F.col("n_shingles")).alias("close"))
+    areas = components(near.where("close").select("a", "b"), f"{folder}/areas")
     areas = areas.union(areas.select("root", "root").distinct()).toDF("set_key", "area")
     nodes = kept(areas.join(sets.where("doc_id is not null"), "set_key"), f"{folder}/nodes")
 
