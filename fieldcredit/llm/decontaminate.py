@@ -18,7 +18,7 @@ from .shared_files import kept, new_folder
 from .texts import PLAIN, Block, blocks, shingles
 
 SEED_WORDS = 3
-STRETCH = 5
+STRETCH = 2
 PASSAGE_WORDS = 64
 MIN_ITEM_WORDS = 8
 MIN_SCORE = 0.5

@@ -56,8 +56,12 @@ def matches(text: Column, pattern: str) -> Column:
 
 def _below(z: Column) -> Column:
     """The normal distribution up to z, close enough for p-values far out in the tail."""
-    tail = 0.5 * F.exp(-0.717 * F.abs(z) - 0.416 * z * z)
-    return F.when(z < 0, tail).otherwise(1 - tail)
+
+    def share(z: Column) -> Column:
+        tail = 0.5 * F.exp(-0.717 * F.abs(z) - 0.416 * z * z)
+        return F.when(z < 0, tail).otherwise(1 - tail)
+
+    return F.get(F.transform(F.array(z), share), F.lit(0))  # so that z stands in the plan once
 
 
 def ordinary_p(token: Column) -> Column:

@@ -28,8 +28,9 @@ from .texts import LOWER, Block, blocks, mixed, shingles
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-COUNTERS = 1 << 22
+COUNTERS = 1 << 21
 SLICES = 64
+TOP_COUNT = (1 << 32) - 1
 BLOCK_SETS = 2048
 BLOCK_SHINGLES = 1 << 21
 FANOUT = 8
@@ -76,19 +77,19 @@ def counted(values: DataFrame, hashes) -> Broadcast:
 
     def parts(tables: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for k, x in tables.items():
-            yield pa.record_batch({"slice": pa.array([k]), "counts": pa.array([x.tobytes()], pa.binary())})
+            yield pa.record_batch({"slice": pa.array([k]), "counts": pa.array([np.minimum(x, TOP_COUNT).astype(np.uint32).tobytes()], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, x in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
-                tables[k] = tables.get(k, 0) + np.frombuffer(x, np.int64)
+                tables[k] = tables.get(k, 0) + np.frombuffer(x, np.uint32).astype(np.int64)
         yield from parts(tables)
 
     kind = "slice long, counts binary"
-    table = np.zeros((SLICES, COUNTERS // SLICES), np.int64)
-    for k, x in values.mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind).toLocalIterator():
-        table[k] = np.frombuffer(x, np.int64)
+    table = np.zeros((SLICES, COUNTERS // SLICES), np.uint32)
+    for k, x in values.mapInArrow(count, kind).repartition(SLICES // 4, "slice").mapInArrow(add, kind).toLocalIterator():
+        table[k] = np.frombuffer(x, np.uint32)
     return values.sparkSession.sparkContext.broadcast(table.ravel())
 
 
