@@ -9,6 +9,7 @@ counts gives each bucket's offset, and rows are ranked inside their bucket.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -23,10 +24,8 @@ RANK_BUCKETS = 256
 ROWS_PER_BUCKET = 1_000_000
 
 
-# Largest number of points a starting grid cell of the neighbour search should hold,
-# and how many times a starting width may be halved to get there.
+# Largest number of points a starting grid cell of the neighbour search should hold.
 CELL_POINTS = 64
-MAX_HALVINGS = 10
 
 
 def buckets_for(largest_class: int) -> int:
@@ -67,10 +66,11 @@ def test_quotas(sizes: dict, test_size: float = 0.2) -> dict:
     t = math.ceil(test_size * n - 1e-9)
     seats_total = n - t
     labels = sorted(sizes)
-    exact = {c: sizes[c] * seats_total / n for c in labels} if n else {}
-    seats = {c: math.floor(exact[c]) for c in labels}
+    # Whole-number division, so that equal remainders are ties.
+    shares = {c: divmod(sizes[c] * seats_total, n) for c in labels} if n else {}
+    seats = {c: whole for c, (whole, _) in shares.items()}
     left = seats_total - sum(seats.values())
-    order = sorted(labels, key=lambda c: (-(exact[c] - seats[c]), c))
+    order = sorted(labels, key=lambda c: (-shares[c][1], c)) if n else []
     for c in order[:left]:
         seats[c] += 1
     return {c: sizes[c] - seats[c] for c in labels}
@@ -147,15 +147,15 @@ def _cell(cols: Sequence[str], width: Column) -> list[Column]:
 
 
 def nearest_neighbours(points: DataFrame, cols: Sequence[str], label: str, k: int = 1,
-                       max_rounds: int = 12, work: str | None = None) -> DataFrame:
+                       work: str | None = None) -> DataFrame:
     """Exact k nearest other points of the same class (Euclidean), via a grid join.
 
     ``points`` holds distinct points with a ``_pid`` and ``_copies`` count.
     A point with ``_copies > k`` has its k neighbours among its own copies (at
     distance 0).  Others are joined only to points in adjacent grid cells;
     a point whose k-th distance is within one cell width is resolved
-    exactly, the rest retry with cells twice as wide.  The last round uses one
-    cell per class, so every point is resolved.
+    exactly, the rest retry with cells twice as wide, until none is left.  Only
+    unresolved points are copied to the cells around them.
     Returns (_pid, _nn, _nn_pid) with _nn in 0..k-1.  With ``work`` each
     round's results and remaining points are written there and read back, so
     no round is recomputed by later ones.
@@ -174,22 +174,18 @@ def nearest_neighbours(points: DataFrame, cols: Sequence[str], label: str, k: in
     occ = todo.select(label, *keys0).groupBy(label, *[f"_g{i}" for i in range(d)]).agg(
         F.count(F.lit(1)).alias("_occ"))
     todo = todo.select("*", *keys0).join(occ, [label] + [f"_g{i}" for i in range(d)])
-    halvings = F.least(F.greatest(F.ceil(F.log2(F.col("_occ") / F.lit(float(CELL_POINTS))) / F.lit(float(d))),
-                                  F.lit(0)), F.lit(MAX_HALVINGS))
+    halvings = F.greatest(F.ceil(F.log2(F.col("_occ") / F.lit(float(CELL_POINTS))) / F.lit(float(d))), F.lit(0))
     todo = todo.withColumn("_w", F.col("_w") / F.pow(F.lit(2.0), halvings)).drop(
         "_occ", *[f"_g{i}" for i in range(d)])
     found = []
-    import itertools
     offsets = list(itertools.product((-1, 0, 1), repeat=d))
     offs = spark.createDataFrame([tuple(o) for o in offsets], ", ".join(f"_o{i} int" for i in range(d)))
     self_nn = points.where(F.col("_copies") > k).select(
         "_pid", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_nn"), F.col("_pid").alias("_nn_pid"))
     found.append(self_nn)
     todo = todo.where(F.col("_copies") <= k)
-    for rnd in range(max_rounds + 1):
-        last = rnd == max_rounds
-        width = F.when(F.lit(last), F.col("_span") * 2 + 1).otherwise(F.col("_w"))
-        q = todo.withColumn("_width", width)
+    for rnd in itertools.count():
+        q = todo.withColumn("_width", F.col("_w"))
         qc = q.select("_pid", label, "_width", "_copies", *[F.col(c).alias(f"q_{c}") for c in cols],
                       *[F.floor(F.col(c) / F.col("_width")).cast("long").alias(f"_k{i}") for i, c in enumerate(cols)])
         wmap = q.select(label, "_width").distinct()
@@ -197,10 +193,10 @@ def nearest_neighbours(points: DataFrame, cols: Sequence[str], label: str, k: in
             F.col("_pid").alias("c_pid"), label, "_width", F.col("_copies").alias("c_copies"),
             *[F.col(c).alias(f"c_{c}") for c in cols],
             *[F.floor(F.col(c) / F.col("_width")).cast("long").alias(f"_k{i}") for i, c in enumerate(cols)])
-        shifted = cand.crossJoin(F.broadcast(offs)).select(
-            "c_pid", label, "_width", "c_copies", *[f"c_{c}" for c in cols],
+        shifted = qc.crossJoin(F.broadcast(offs)).select(
+            "_pid", label, "_width", "_copies", *[f"q_{c}" for c in cols],
             *[(F.col(f"_k{i}") + F.col(f"_o{i}")).alias(f"_k{i}") for i in range(d)])
-        pairs = qc.join(shifted, [label, "_width"] + [f"_k{i}" for i in range(d)])
+        pairs = shifted.join(cand, [label, "_width"] + [f"_k{i}" for i in range(d)])
         dist = F.sqrt(sum((F.col(f"q_{c}") - F.col(f"c_{c}")) ** 2 for c in cols))
         pairs = pairs.withColumn("_dist", dist)
         # The point's own copies (beyond itself) count as neighbours at distance 0.
@@ -215,7 +211,7 @@ def nearest_neighbours(points: DataFrame, cols: Sequence[str], label: str, k: in
             F.col("_before"), F.least(F.col("_before") + F.col("_mult"), F.lit(k)) - 1)).alias("_nn"))
         kth = slots.groupBy("_pid").agg(F.max("_nn").alias("_top"), F.max("_dist").alias("_kdist"),
                                         F.first("_width").alias("_wd"))
-        ok = kth.where((F.col("_top") == k - 1) & ((F.col("_kdist") <= F.col("_wd")) | F.lit(last)))
+        ok = kth.where((F.col("_top") == k - 1) & (F.col("_kdist") <= F.col("_wd")))
         if work:
             ok.select("_pid").write.mode("overwrite").parquet(f"{work}/resolved_{rnd}")
             ok = spark.read.parquet(f"{work}/resolved_{rnd}")
@@ -228,8 +224,6 @@ def nearest_neighbours(points: DataFrame, cols: Sequence[str], label: str, k: in
         if work:
             todo.write.mode("overwrite").parquet(f"{work}/todo_{rnd}")
             todo = spark.read.parquet(f"{work}/todo_{rnd}")
-        if last:
-            break
         if todo.isEmpty():
             break
     out = found[0]
@@ -254,7 +248,8 @@ def smote(df: DataFrame, cols: Sequence[str], label: str = "loan_status", k: int
     most = max(sizes.values())
     need = {c: most - n for c, n in sizes.items()}
     minority = [c for c, n in need.items() if n > 0]
-    base = df.select(*cols, label)
+    # Zero with a minus sign groups as plain zero but hashes otherwise, so it is made plain first.
+    base = df.select(*[F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).alias(c) for c in cols], label)
     originals = base.withColumn(synthetic_col, F.lit(False))
     if not minority:
         return originals

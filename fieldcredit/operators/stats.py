@@ -241,7 +241,7 @@ def uniform_draw(seed: int, *cols: str | Column) -> Column:
     """Reproducible uniform number in [0, 1) from the seed and row content (md5-based)."""
     content = F.to_json(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]))
     digest = F.md5(F.concat(F.lit(f"{seed}:"), content))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(16 ** 8))
+    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / F.lit(float(16 ** 13))
 
 
 def sample_rows(df: DataFrame, n: int = 1, seed: int = 42) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldcredit import FEATURES, GOLD_COLUMNS, LABELS
 from fieldcredit.functions import scoring
-from fieldcredit.functions.rules import (ADVICE_TYPE, RISK_FACTOR_DEFAULTS, advice_rule_orders, advisories,
+from fieldcredit.functions.rules import (ACIDITY_RULE, ADVICE_TYPE, NITROGEN_RULE, RISK_FACTOR_DEFAULTS, WATER_RULE, advice_rule_orders, advisories,
                                          advisory_summary, is_risk)
 from fieldcredit.operators import clean, stats
 from fieldcredit.plans import layers
@@ -205,6 +205,20 @@ def field_advisories_job(spark: SparkSession, folder: str) -> DataFrame:
     return field_advisories(gold_rows(spark, folder))
 
 
+def advice_coverage(gold: DataFrame) -> DataFrame:
+    """Per advice topic, the risky rows that it applies to and their share of all risky rows."""
+    topics = {"ph_level": ACIDITY_RULE, "final_precipitation": WATER_RULE, "nitrogen_content": NITROGEN_RULE}
+    counts = gold.where(is_risk("loan_status")).agg(
+        F.count(F.lit(1)).alias("risky_rows"), *[F.count_if(F.col(c) < rule[1]).alias(c) for c, rule in topics.items()])
+    rows = F.array(*[F.struct(F.lit(rule[0]).alias("topic"), F.col(c).alias("advised_rows")) for c, rule in topics.items()])
+    share = F.when(F.col("risky_rows") > 0, F.col("advised_rows") / F.col("risky_rows"))
+    return counts.select("risky_rows", F.inline(rows)).select("topic", "advised_rows", "risky_rows", share.alias("share"))
+
+
+def advice_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    return advice_coverage(gold_rows(spark, folder))
+
+
 def advisory_summaries_job(spark: SparkSession, folder: str) -> DataFrame:
     return advisory_summaries(gold_rows(spark, folder))
 

@@ -19,7 +19,7 @@ from fieldcredit.operators import clean, metrics, models, sampling
 from fieldcredit.operators.models import Member
 from fieldcredit.plans import training as T
 from fieldcredit.plans.lake_jobs import gold_rows
-from fieldcredit.session import local_path, run_folder, shared_root
+from fieldcredit.session import run_folder, shared_root
 from fieldcredit.sources import lake, warehouse
 from fieldcredit.sources.landed import Landed
 from fieldcredit.sources.logs import append_predictions, clean_log, export_csv, prediction_rows
@@ -30,21 +30,21 @@ _LOCK = threading.Lock()
 GOLD_INPUTS = ("field_yields", "field_attributes", "landing_files", "climate_payloads")
 
 
-def _signature(folder: str) -> str:
+def _signature(spark: SparkSession, folder: str) -> str:
+    """Key of the inputs' names, sizes and times, as their own file system reports them."""
     parts = [folder]
     for name in GOLD_INPUTS:
-        p = local_path(f"{folder.rstrip('/')}/{name}.parquet")
-        try:
-            st = os.stat(p)
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            parts.append(name)
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        store = path.getFileSystem(spark._jsc.sc().hadoopConfiguration())
+        for found in store.globStatus(path) or ():
+            for file in store.listStatus(found.getPath()):
+                parts.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
     return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
 
 
 def production_bundle(spark: SparkSession, folder: str):
     """(Trained, bundle uri) of the production recipe on ``folder``, trained once per session."""
-    key = ("production", _signature(folder), spark.sparkContext.applicationId)
+    key = ("production", _signature(spark, folder), spark.sparkContext.applicationId)
     with _LOCK:
         if key in _CACHE:
             return _CACHE[key]
@@ -139,7 +139,8 @@ def train_modular_model_job(spark: SparkSession, folder: str) -> DataFrame:
     _finish(spark, trained, recipe, work)
     report = metrics.classification_report(
         trained.test_scored.select(F.col(TARGET).alias("actual"), F.col("predicted_label").alias("predicted")))
-    report.write.mode("overwrite").json(work + "/classification_report")
+    lines = report.select(F.concat_ws("  ", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in report.columns]))
+    lines.coalesce(1).write.mode("overwrite").text(work + "/classification_report")
     return trained.report
 
 
@@ -263,8 +264,7 @@ def feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_training_run_job(spark: SparkSession, folder: str) -> DataFrame:
     trained, uri, work = production_bundle(spark, folder)
-    table = run_folder(spark, "runs") + "/runs"
-    return _finish(spark, trained, T.RECIPES["production"], work, run_table=table, saved_uri=uri)
+    return _finish(spark, trained, T.RECIPES["production"], work, saved_uri=uri)
 
 
 # Scoring.

@@ -26,6 +26,7 @@ from fieldcredit.operators.models import Member
 from fieldcredit.plans.analysis_jobs import balanced_weights
 
 SEED = 42
+ROWS_PER_PARTITION = 50_000
 TEST_SIZE = 0.2
 
 log = logging.getLogger(__name__)
@@ -191,6 +192,8 @@ def train(gold: DataFrame, recipe: Recipe, work: str, members=None, weights=None
     res, means, stds = resample(train_part, recipe, feats, work + "/smote")
     res.write.mode("overwrite").parquet(work + "/train_rows")
     res = spark.read.parquet(work + "/train_rows")
+    # Tree fits run many small jobs over these rows, so they get no more partitions than they fill.
+    res = res.coalesce(max(1, -(-res.count() // ROWS_PER_PARTITION)))
     mark("scale and resample")
     fitted, specs = fit_ensemble(res, recipe, feats, labels, members)
     mark("fit members")
@@ -215,7 +218,7 @@ def run_record(trained: Trained, run_name: str, recipe: Recipe, spark) -> DataFr
               "members": json.dumps([{"kind": m.kind, **m.params, "balanced": m.balanced} for m in recipe.members]),
               "weights": json.dumps(recipe.weights or [1.0] * len(recipe.members)), "k": str(recipe.k)}
     return spark.createDataFrame(
-        [(run_name, "soft_vote", trained.started.replace(tzinfo=None), int(trained.n_train), TARGET, params,
+        [(run_name, "soft_vote", trained.started, int(trained.n_train), TARGET, params,
           float(trained.accuracy), float(trained.weighted_f1))],
         "run_name string, model_type string, training_date timestamp, n_samples_train bigint, "
         "target_column string, params map<string,string>, accuracy double, weighted_f1 double")

@@ -60,8 +60,7 @@ def publish_gold(spark: SparkSession, gold_uri: str, table: str = SCORING_TABLE,
     """Publish the lake gold table; a missing gold table fails before any write."""
     gold = spark.read.parquet(gold_uri)
     gold.schema  # resolves the files now, so a missing table raises here
-    column_types = "field_id VARCHAR(64), loan_status VARCHAR(32)" if url else None
-    publish_table(gold, table, url, properties, path, column_types)
+    publish_table(gold, table, url, properties, path)
     return read_warehouse(spark, table, url, properties)
 
 
@@ -79,6 +78,8 @@ def read_first_available(sources: Sequence[tuple[str, Callable[[], DataFrame]]],
             missing = [c for c in required if c not in df.columns]
             if missing:
                 raise ValueError(f"missing columns {missing}")
+            # The schema reads even if data files are damaged, so the data are read once too.
+            df.select(*(required or df.columns)).write.format("noop").mode("overwrite").save()
             return df
         except Exception as exc:
             failures.append(f"{name}: {type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}")

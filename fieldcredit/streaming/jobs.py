@@ -18,14 +18,14 @@ from fieldcredit.sources import arrays
 from fieldcredit.sources.logs import prediction_rows
 
 
-def table_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, max_bytes: int = 1 << 30) -> DataFrame:
     """A Parquet table read as a stream of arriving files (schema taken from the table).
 
     ``path`` is a table folder, or a single Parquet file: then its folder is
-    watched for files of that name.
+    watched for files of that name.  A micro-batch takes about ``max_bytes``.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
     if path.rstrip("/").endswith(".parquet") and _is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -120,3 +120,13 @@ def test_neighbours_exact_in_dense_cluster(spark):
         d[i] = np.inf
         j = int(nn[f"p{i}"][1:])
         assert np.isclose(d[j], d.min())
+
+
+def test_equal_remainders_go_to_the_first_class():
+    assert sampling.test_quotas({"a": 2, "b": 22, "c": 61}) == {"a": 0, "b": 5, "c": 12}
+
+
+def test_smote_keeps_rows_with_a_negative_zero(spark):
+    rows = [(-0.0, float(k), "small") for k in range(6)] + [(1.0, float(k), "large") for k in range(20)]
+    grown = sampling.smote(spark.createDataFrame(rows, "x double, y double, label string"), ["x", "y"], "label", k=1)
+    assert {r["label"]: r["count"] for r in grown.groupBy("label").count().collect()} == {"small": 20, "large": 20}
