@@ -36,6 +36,7 @@ BLOCK_SHINGLES = 1 << 21
 FANOUT = 8
 BITS = 1 << 14
 PAIRS_AT_ONCE = 1 << 13
+SETS_AT_ONCE = 256
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -134,6 +135,22 @@ class _Groups:
                 self.of = to[self.of]
 
 
+def _numbered(tokens: np.ndarray) -> tuple[np.ndarray, int]:
+    """A number from 0 for each token that occurs more than once, -1 for others, and how many numbers there are."""
+    order = np.argsort(tokens)
+    ordered = tokens[order]
+    same = ordered[1:] == ordered[:-1]
+    del ordered
+    again = np.append(False, same)  # equals the one before it
+    several = again | np.append(same, False)
+    names = np.cumsum(several & ~again, dtype=np.int32) - np.int32(1)
+    total = int(names[-1]) + 1
+    names[~several] = -1
+    numbers = np.empty_like(names)
+    numbers[order] = names
+    return numbers, total
+
+
 def linked(sets: list[np.ndarray], percent: int, cut: int | None = None) -> np.ndarray:
     """Group number of each set, after joining all pairs with a Jaccard similarity of ``percent`` or more.
 
@@ -142,26 +159,28 @@ def linked(sets: list[np.ndarray], percent: int, cut: int | None = None) -> np.n
     groups = _Groups(len(sets))
     size = np.array([len(s) for s in sets])
     side = np.arange(len(sets)) >= (len(sets) if cut is None else cut)
-    tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
-    _, token, held = np.unique(tokens, return_inverse=True, return_counts=True)
-    common = held > 1  # only tokens of several sets can overlap
-    names = np.cumsum(common) - 1
-    owner, token = owner[common[token]], names[token[common[token]]]
-    width = int(min(BITS, max(64, -(-(int(common.sum()) or 1) // 64) * 64)))
+    token, common = _numbered(np.concatenate(sets))
+    held = token >= 0  # only tokens of several sets can overlap
+    owner, token = np.repeat(np.arange(len(sets), dtype=np.int32), size)[held], token[held]
+    width = int(min(BITS, max(64, -(-(common or 1) // 64) * 64)))
     # sets of one order stand together, so that nodes are narrow in size and alike in tokens
     first = np.full(len(sets), np.iinfo(np.int64).max)
     np.minimum.at(first, owner, token)
     order = np.lexsort((first, size))
     rank = np.argsort(order)
-    bits = np.zeros((len(sets), width), bool)
-    bits[rank[owner], token % width] = True
-    lost = np.bincount(rank[owner], minlength=len(sets)) - bits.sum(1)  # tokens that share a bit with another of their set
-    exact = common.sum() <= width
+    masks, lost = np.zeros((len(sets), width // 64), np.uint64), np.bincount(owner, minlength=len(sets))
+    for k in range(0, len(sets), SETS_AT_ONCE):
+        a, b = np.searchsorted(owner, [k, k + SETS_AT_ONCE])
+        bits = np.zeros((min(SETS_AT_ONCE, len(sets) - k), width), bool)
+        bits[owner[a:b] - k, token[a:b] % width] = True
+        masks[k:k + SETS_AT_ONCE] = np.packbits(bits, axis=1).view(np.uint64)
+        lost[k:k + SETS_AT_ONCE] -= bits.sum(1)  # tokens that share a bit with another of their set
+    exact = common <= width
 
     def enough(overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return 100 * overlap >= percent * (a + b - overlap)
 
-    levels = [(np.packbits(bits, axis=1).view(np.uint64), size[order], size[order], lost)]
+    levels = [(masks[order], size[order], size[order], lost[order])]
     while len(levels[-1][1]) > 1:
         masks, low, high, spare = levels[-1]
         starts = np.arange(0, len(low), FANOUT)
@@ -253,18 +272,18 @@ def _near_links(documents: DataFrame, nodes: DataFrame, size: int, percent: int,
         def solved() -> pa.RecordBatch:
             keys = np.array(list(held), np.int64)
             blocks_of = [b for b, _ in held.values()]
-            sets = [s for _, s in shingle_sets(pa.array([t for _, t in held.values()], pa.string()), size)]
-            groups = linked(sets, percent, blocks_of.count(unit[1]) if unit[1] != unit[2] else None)
+            groups = linked([s for _, s in held.values()], percent, blocks_of.count(unit[1]) if unit[1] != unit[2] else None)
             other = keys[groups] != keys
             return pa.record_batch({"a": pa.array(keys[other]), "b": pa.array(keys[groups][other])})
 
         for batch in batches:
-            for area, i, j, block, key, text in zip(*(batch.column(k).to_pylist() for k in range(6))):
+            rows = zip(*(batch.column(k).to_pylist() for k in range(5)))
+            for (area, i, j, block, key), (_, found) in zip(rows, shingle_sets(batch.column("text"), size)):
                 if (area, i, j) != unit:
                     if len(held) > 1:
                         yield solved()
                     unit, held = (area, i, j), {}
-                held[key] = block, text
+                held[key] = block, found
         if len(held) > 1:
             yield solved()
 
