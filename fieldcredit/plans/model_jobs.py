@@ -180,14 +180,11 @@ def _single_models(spark, gold, recipe, members, work):
     """One fit per member on the same split; returns a Trained per member."""
     from concurrent.futures import ThreadPoolExecutor
 
-    rows, _ = T.prepare(gold, recipe)
-    split = sampling.split(rows, TARGET if recipe.stratified else None, T.TEST_SIZE, T.SEED)
-    split.write.mode("overwrite").parquet(work + "/split")
-    split = spark.read.parquet(work + "/split")
+    parts, fills = T.store_parts(gold, recipe, work)
 
     def one(i_m):
         i, m = i_m
-        return T.train(gold, recipe, f"{work}/m{i}", members=[m], split_rows=split)
+        return T.train(None, recipe, f"{work}/m{i}", members=[m], parts=parts, fills=fills)
 
     with ThreadPoolExecutor(max_workers=len(members)) as pool:
         return list(pool.map(one, enumerate(members)))
@@ -217,7 +214,7 @@ def benchmark_models_job(spark: SparkSession, folder: str) -> DataFrame:
     vote_bundle = models.build_bundle(rf_t.features, {c: None for c in rf_t.features},
                                       rf_t.means, rf_t.stds, rf_t.models + gb_t.models, rf_t.specs + gb_t.specs,
                                       [1.0, 1.0], rf_t.labels)
-    test = spark.read.parquet(f"{work}/m0/split").where(F.col("part") == "test")
+    test = spark.read.parquet(f"{work}/split").where(F.col("part") == "test")
     scored = models.score(vote_bundle, test, keep=[TARGET])
     wm = metrics.weighted_metrics(scored.select(F.col(TARGET).alias("actual"),
                                                 F.col("predicted_label").alias("predicted")), digits=None).first()
@@ -234,15 +231,14 @@ def cross_validate_models_job(spark: SparkSession, folder: str) -> DataFrame:
 
     recipe = T.RECIPES["production"]
     work = run_folder(spark, "cv")
-    rows, _ = T.prepare(gold_rows(spark, folder), recipe)
-    folds = sampling.stratified_folds(rows, TARGET, 5, T.SEED)
-    folds.write.mode("overwrite").parquet(work + "/folds")
+    gold_rows(spark, folder).write.mode("overwrite").parquet(work + "/input")
+    rows, fills = T.prepare(spark.read.parquet(work + "/input"), recipe)
+    sampling.stratified_folds(rows, TARGET, 5, T.SEED).write.mode("overwrite").parquet(work + "/folds")
     folds = spark.read.parquet(work + "/folds")
 
     def one(k):
-        split = folds.withColumn("part", F.when(F.col("fold") == k, "test").otherwise("train")).drop("fold")
-        t = T.train(folds.drop("fold"), recipe, f"{work}/fold{k}", split_rows=split)
-        return k, t
+        parts = folds.withColumn("part", F.when(F.col("fold") == k, "test").otherwise("train")).drop("fold")
+        return k, T.train(None, recipe, f"{work}/fold{k}", parts=parts, fills=fills)
 
     with ThreadPoolExecutor(max_workers=5) as pool:
         results = list(pool.map(one, range(1, 6)))

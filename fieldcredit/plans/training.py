@@ -163,10 +163,24 @@ def fit_ensemble(train_rows: DataFrame, recipe: Recipe, feats, labels, members=N
     return fitted, specs
 
 
-def train(gold: DataFrame, recipe: Recipe, work: str, members=None, weights=None,
-          split_rows: DataFrame | None = None) -> Trained:
-    """Clean, split, scale, resample, fit, evaluate; the bundle is returned (not saved)."""
-    spark = gold.sparkSession
+def store_parts(gold: DataFrame, recipe: Recipe, work: str) -> tuple[DataFrame, dict]:
+    """Clean rows with their ``part``, written to the run folder, and the fill values."""
+    # The input is read several times (medians, class sizes, the split):
+    # materialise it once in the run folder.
+    gold.write.mode("overwrite").parquet(work + "/input")
+    rows, fills = prepare(gold.sparkSession.read.parquet(work + "/input"), recipe)
+    split_rows = sampling.split(rows, TARGET if recipe.stratified else None, TEST_SIZE, SEED)
+    split_rows.write.mode("overwrite").parquet(work + "/split")
+    return gold.sparkSession.read.parquet(work + "/split"), fills
+
+
+def train(gold: DataFrame | None, recipe: Recipe, work: str, members=None, weights=None,
+          parts: DataFrame | None = None, fills: dict | None = None) -> Trained:
+    """Clean, split, scale, resample, fit, evaluate; the bundle is returned (not saved).
+
+    With ``parts``, stored rows that ``prepare`` cleaned and that a ``part`` column splits, and the
+    ``fills`` that came with them, ``gold`` is neither cleaned nor split again.
+    """
     started = dt.datetime.now(dt.timezone.utc)
     t0 = time.time()
     marks = [time.time()]
@@ -175,16 +189,10 @@ def train(gold: DataFrame, recipe: Recipe, work: str, members=None, weights=None
         marks.append(time.time())
         log.info("%s: %s took %.1f s", recipe.name, step, marks[-1] - marks[-2])
 
-    # The input is read several times (medians, class sizes, the split):
-    # materialise it once in the run folder.
-    gold.write.mode("overwrite").parquet(work + "/input")
-    gold = spark.read.parquet(work + "/input")
-    rows, fills = prepare(gold, recipe)
+    if parts is None:
+        parts, fills = store_parts(gold, recipe, work)
     feats = list(FEATURES) + (list(ENGINEERED) if recipe.engineered else [])
-    if split_rows is None:
-        split_rows = sampling.split(rows, TARGET if recipe.stratified else None, TEST_SIZE, SEED)
-    split_rows.write.mode("overwrite").parquet(work + "/split")
-    parts = spark.read.parquet(work + "/split")
+    spark = parts.sparkSession
     labels = sorted(r[0] for r in parts.select(TARGET).distinct().collect())
     train_part = parts.where(F.col("part") == "train")
     n_train = train_part.count()
