@@ -6,7 +6,7 @@ under the cluster's shared root (see fieldcredit.session.run_folder).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldcredit import GOLD_COLUMNS, TARGET
@@ -69,9 +69,8 @@ def status_summary(gold: DataFrame) -> DataFrame:
     """Rows, share and mean credit score per loan status."""
     per = gold.groupBy("loan_status").agg(F.count(F.lit(1)).alias("fields"),
                                           F.avg("credit_score").alias("mean_score"))
-    total = gold.agg(F.count(F.lit(1)).alias("total"))
-    return per.crossJoin(F.broadcast(total)).select(
-        "loan_status", "fields", (F.col("fields") / F.col("total")).alias("share"), "mean_score")
+    total = F.sum("fields").over(Window.partitionBy())  # over one row per status
+    return per.select("loan_status", "fields", (F.col("fields") / total).alias("share"), "mean_score")
 
 
 def status_summary_job(spark: SparkSession, folder: str) -> DataFrame:

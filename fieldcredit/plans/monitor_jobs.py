@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,32 +19,31 @@ OPTIMAL_CONFIDENCE = 75.0
 # Confidence below which a logged prediction is in the risk zone.
 RISK_LINE = 75.0
 
+# Columns that give the place of a history line.
+HISTORY_ORDER = ("file_name", "line_no")
+
 
 def ragged_history(audit: DataFrame) -> DataFrame:
     return read_ragged(audit)
 
 
-def audit_entries(audit: DataFrame) -> DataFrame:
+def audit_entries(audit: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Verdict, confidence and time parsed from raw lines; lines without a verdict drop."""
-    parsed = read_ragged(audit).select("line_id", extract_audit(cell_columns()).alias("e"))
+    parsed = read_ragged(audit, carry=carry).select("line_id", *carry, extract_audit(cell_columns()).alias("e"))
     return parsed.where(F.col("e.verdict").isNotNull()).select(
-        "line_id", "e.time", "e.verdict", "e.confidence")
+        "line_id", *carry, "e.time", "e.verdict", "e.confidence")
 
 
-def feedback_entries(audit: DataFrame) -> DataFrame:
+def feedback_entries(audit: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The looser parse of the same lines (verdict case kept, score text)."""
-    parsed = read_ragged(audit).select("line_id", extract_feedback(cell_columns()).alias("e"))
+    parsed = read_ragged(audit, carry=carry).select("line_id", *carry, extract_feedback(cell_columns()).alias("e"))
     return parsed.where(F.col("e.verdict").isNotNull()).select(
-        "line_id", "e.time", "e.verdict", "e.score")
-
-
-def _with_order(entries: DataFrame, audit: DataFrame) -> DataFrame:
-    return entries.join(audit.select("line_id", "file_name", "line_no"), "line_id")
+        "line_id", *carry, "e.time", "e.verdict", "e.score")
 
 
 def latest_grade(audit: DataFrame) -> DataFrame:
     """Letter grade of the newest feedback entry (history order: file_name, line_no)."""
-    latest = (_with_order(feedback_entries(audit), audit)
+    latest = (feedback_entries(audit, HISTORY_ORDER)
               .orderBy(F.col("file_name").desc(), F.col("line_no").desc(), F.col("line_id").desc())
               .limit(1))
     g = grade("verdict", "score")
@@ -51,7 +52,7 @@ def latest_grade(audit: DataFrame) -> DataFrame:
 
 def latest_audit_entries(audit: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` newest parsed audit entries, newest first (a top-k, not a full sort)."""
-    top = (_with_order(audit_entries(audit), audit)
+    top = (audit_entries(audit, HISTORY_ORDER)
            .orderBy(F.col("file_name").desc(), F.col("line_no").desc(), F.col("line_id").desc())
            .limit(n))
     w = Window.orderBy(F.col("file_name").desc(), F.col("line_no").desc(), F.col("line_id").desc())
@@ -98,9 +99,8 @@ def decision_mix(log: DataFrame) -> DataFrame:
     """Count and share of logged predictions per cleaned verdict."""
     rows = clean_log(log).where(F.col("verdict").isNotNull())
     per = rows.groupBy("verdict").agg(F.count(F.lit(1)).alias("predictions"))
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
-    return per.crossJoin(F.broadcast(total)).select(
-        "verdict", "predictions", (F.col("predictions") / F.col("_total")).alias("share"))
+    total = F.sum("predictions").over(Window.partitionBy())  # over one row per verdict
+    return per.select("verdict", "predictions", (F.col("predictions") / total).alias("share"))
 
 
 def requests_per_field(requests: DataFrame, log: DataFrame) -> DataFrame:

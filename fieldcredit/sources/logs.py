@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ _END = "\u0001"
 
 
 def read_ragged(lines: DataFrame, width: int = HISTORY_WIDTH, line: str = "line",
-                key: str = "line_id") -> DataFrame:
+                key: str = "line_id", carry: Sequence[str] = ()) -> DataFrame:
     """Rows of ``width`` text cells: longer lines are skipped, shorter ones padded with nulls.
 
+    ``carry`` names further columns of ``lines`` to keep beside the key.
+
     Lines are parsed by Spark's CSV reader (linear time, no regular
     expressions).  A marker cell appended to each line tells real empty cells
     from padding.  Cells stay untrimmed text; an empty line is one empty cell.
@@ -32,14 +36,15 @@ def read_ragged(lines: DataFrame, width: int = HISTORY_WIDTH, line: str = "line"
     """
     n = width + 2
     schema = ", ".join(f"_t{i} string" for i in range(1, n + 1))
-    parsed = lines.select(key, F.from_csv(F.concat(F.col(line), F.lit("," + _END)), F.lit(schema),
+    own = [key, *carry]
+    parsed = lines.select(*own, F.from_csv(F.concat(F.col(line), F.lit("," + _END)), F.lit(schema),
                                           CSV_OPTIONS).alias("_p"))
     toks = [F.col(f"_p._t{i}") for i in range(1, n + 1)]
     marker_at = F.array_position(F.array(*toks), _END)
     # An unclosed quote swallows the marker into the last real cell.
     holder = F.array_position(F.array(*[F.coalesce(t.endswith("," + _END), F.lit(False)) for t in toks]),
                               True)
-    counted = parsed.select(key, "_p", F.when(marker_at > 0, marker_at - 1).otherwise(holder).alias("_n"))
+    counted = parsed.select(*own, "_p", F.when(marker_at > 0, marker_at - 1).otherwise(holder).alias("_n"))
     cells = []
     for i in range(1, width + 1):
         tok = F.col(f"_p._t{i}")
@@ -49,9 +54,9 @@ def read_ragged(lines: DataFrame, width: int = HISTORY_WIDTH, line: str = "line"
     row = F.struct(*cells)
     keep = (F.col("_n") >= 1) & (F.col("_n") <= width)
     row_type = f"array<struct<{', '.join(f'c{i}:string' for i in range(1, width + 1))}>>"
-    kept = counted.select(key, F.explode(F.when(keep, F.array(row)).otherwise(F.array().cast(row_type)))
+    kept = counted.select(*own, F.explode(F.when(keep, F.array(row)).otherwise(F.array().cast(row_type)))
                           .alias("_r"))
-    return kept.select(key, *[F.col(f"_r.c{i}").alias(f"c{i}") for i in range(1, width + 1)])
+    return kept.select(*own, *[F.col(f"_r.c{i}").alias(f"c{i}") for i in range(1, width + 1)])
 
 
 def cell_columns(width: int = HISTORY_WIDTH) -> list[Column]:
