@@ -225,29 +225,32 @@ def benchmark_models_job(spark: SparkSession, folder: str) -> DataFrame:
     return _compare(spark, single + [_R], ["forest", "boosting", "logistic", "forest+boosting"])
 
 
-def cross_validate_models_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Five stratified folds; the production recipe is fitted on four and scored on the fifth."""
+def cross_validate(gold: DataFrame, recipe: T.Recipe, work: str, k: int = 5) -> DataFrame:
+    """Weighted F1 of ``recipe`` on each of ``k`` stratified folds, fitted on the others; mean and spread."""
     from concurrent.futures import ThreadPoolExecutor
 
-    recipe = T.RECIPES["production"]
-    work = run_folder(spark, "cv")
-    gold_rows(spark, folder).write.mode("overwrite").parquet(work + "/input")
+    spark = gold.sparkSession
+    gold.write.mode("overwrite").parquet(work + "/input")
     rows, fills = T.prepare(spark.read.parquet(work + "/input"), recipe)
-    sampling.stratified_folds(rows, TARGET, 5, T.SEED).write.mode("overwrite").parquet(work + "/folds")
+    sampling.stratified_folds(rows, TARGET, k, T.SEED).write.mode("overwrite").parquet(work + "/folds")
     folds = spark.read.parquet(work + "/folds")
 
-    def one(k):
-        parts = folds.withColumn("part", F.when(F.col("fold") == k, "test").otherwise("train")).drop("fold")
-        return k, T.train(None, recipe, f"{work}/fold{k}", parts=parts, fills=fills)
+    def one(fold):
+        parts = folds.withColumn("part", F.when(F.col("fold") == fold, "test").otherwise("train")).drop("fold")
+        trained = T.train(None, recipe, f"{work}/fold{fold}", parts=parts, fills=fills)
+        return fold, int(trained.test_scored.count()), float(trained.weighted_f1)
 
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        results = list(pool.map(one, range(1, 6)))
-    data = [(k, int(t.test_scored.count()), float(t.weighted_f1)) for k, t in results]
-    df = spark.createDataFrame(data, "fold int, test_rows bigint, weighted_f1 double")
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        df = spark.createDataFrame(list(pool.map(one, range(1, k + 1))), "fold int, test_rows bigint, weighted_f1 double")
     s = df.agg(F.avg("weighted_f1").alias("mean_f1"), (2 * F.stddev_pop("weighted_f1")).alias("spread"))
     return df.crossJoin(s)
 
 
+def cross_validate_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Five stratified folds; the production recipe is fitted on four and scored on the fifth."""
+    return cross_validate(gold_rows(spark, folder), T.RECIPES["production"], run_folder(spark, "cv"))
+
+
 def feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
     trained, _, _ = production_bundle(spark, folder)
     rf = trained.models[0]

@@ -48,3 +48,8 @@ def test_feedback_entries(spark, folder):
 
 def test_latest_grade_reads_the_newest_entry(spark, folder):
     assert M.latest_grade_job(spark, folder).first().line_id == 5
+
+
+def test_latest_audit_entries_are_newest_first(spark, folder):
+    found = M.latest_audit_entries_job(spark, folder).collect()
+    assert [(r["rank"], r.line_id) for r in found] == [(1, 5), (2, 2), (3, 1), (4, 0)]

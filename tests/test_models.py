@@ -8,7 +8,7 @@ from fieldcredit import GOLD_COLUMNS
 from fieldcredit.operators import models
 from fieldcredit.operators.models import Member
 from fieldcredit.plans import training as T
-from fieldcredit.plans.model_jobs import score_requests
+from fieldcredit.plans.model_jobs import cross_validate, score_requests
 from fieldcredit.streaming import jobs as S
 
 LABELS = ["HIGH_RISK", "PREMIUM_ELIGIBLE", "STANDARD_ELIGIBLE"]
@@ -91,3 +91,13 @@ def test_stream_equals_batch_and_restarts(spark, trained, gold, tmp_path):
         assert x["confidence_score"] == pytest.approx(y["confidence_score"])
         assert (len(x["advisories"]) > 0) <= x["is_risk"]
     assert spark.read.parquet(str(tmp_path / "log")).count() == len(batch)
+
+
+def test_cross_validation_scores_every_row_once(gold, tmp_path):
+    recipe = T.Recipe("small", [Member("dt", {"max_depth": 3}, name="dt")], order="scale")
+    rows = cross_validate(gold, recipe, str(tmp_path), k=3).collect()
+    assert sorted(r.fold for r in rows) == [1, 2, 3]
+    assert sum(r.test_rows for r in rows) == gold.count()
+    scores = [r.weighted_f1 for r in rows]
+    assert all(0 < s <= 1 for s in scores)
+    assert rows[0].mean_f1 == pytest.approx(np.mean(scores)) and rows[0].spread == pytest.approx(2 * np.std(scores))
