@@ -1,8 +1,9 @@
 """N-gram Jaccard join: which texts share nearly all their word shingles, and the groups that forms.
 
-1. A table of shingle counts over the corpus orders shingles from rare to common. Two sets that
-   are similar enough share one of their few rarest, so only texts that do, and are of similar
-   size, can link. Chains of such texts form neighbourhoods.
+1. All shingles get one order, from rare to common. Two sets that are similar enough share one of
+   their few first, so only texts that do, and are of similar size, can link. Chains of such texts
+   form neighbourhoods. Spark counts exactly in how many sets each shingle of a fixed share of all
+   hashes occurs; these come first, and those of a single set tie nothing.
 2. Each neighbourhood goes through a signature tree. Its nodes hold the range of set sizes and the
    OR of their sets' token bitmaps. Pairs of nodes are followed down together, and dropped when
    even the largest overlap they allow is too small, or when all their sets are linked already.
@@ -35,6 +36,10 @@ BLOCK_SETS = 2048
 BLOCK_SHINGLES = 1 << 21
 FANOUT = 8
 BITS = 1 << 14
+#: Shingles counted exactly, as a multiple of those by which a similar set must be found.
+COUNTED_SHARE = 1.7
+#: A shingle is common if its counter passes twice the mean by this much.
+COMMON = 1000
 PAIRS_AT_ONCE = 1 << 13
 SETS_AT_ONCE = 256
 
@@ -95,25 +100,49 @@ def counted(values: DataFrame, hashes) -> Broadcast:
 
 
 def _sketches(documents: DataFrame, counts: Broadcast, size: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, rarest) of every text; ``rarest`` holds those of which a similar set has one."""
+    """(doc_id, n_shingles, set_key, least, counted, others) of every text.
+
+    A similar set has one of the ``least`` first shingles of this one. ``counted`` holds those to be
+    counted exactly, which come first; ``others`` fills up to ``least`` where they are too few.
+    """
+    share = np.uint64(min(1.0, COUNTED_SHARE * (100 - percent) / 100) * ((1 << 32) - 1))
+    common = 2 * int(counts.value.mean(dtype=np.float64)) + COMMON
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, keys, rarest = [], [], []
+            n, keys, leasts, counted_ones, others = [], [], [], [], []
             for _, found in shingle_sets(batch.column("text"), size):
                 n.append(len(found))
                 keys.append(set_key(found) if len(found) else None)
-                # 24 bits of count above 40 bits of hash: one number that sorts from rare to common
-                order = np.minimum(counts.value[_counter(found)], (1 << 23) - 1).astype(np.uint64) << np.uint64(40)
-                order |= found >> np.uint64(24)
-                least = len(found) + percent * len(found) // -100 + 1
-                rarest.append(np.partition(order, least - 1)[:least].view(np.int64) if len(found) else [])
+                least = len(found) + percent * len(found) // -100 + 1 if len(found) else 0
+                leasts.append(least)
+                count = counts.value[_counter(found)]
+                first = (found >> np.uint64(32) <= share) & (count <= common)
+                counted_ones.append(found[first].view(np.int64))
+                found, count, lack = found[~first], count[~first], least - int(first.sum())
+                order = np.lexsort((found, count))[:lack] if lack > 0 else []
+                others.append(found[order].view(np.int64) if lack > 0 else [])
+            longs = pa.list_(pa.int64())
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array(n, pa.int64()),
-                "set_key": pa.array(keys, pa.int64()), "rarest": pa.array(rarest, pa.list_(pa.int64()))})
+                "set_key": pa.array(keys, pa.int64()), "least": pa.array(leasts, pa.int64()),
+                "counted": pa.array(counted_ones, longs), "others": pa.array(others, longs)})
 
     return documents.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_key long, rarest array<long>")
+        sketch, "doc_id long, n_shingles long, set_key long, least long, counted array<long>, others array<long>")
+
+
+def _first_shingles(sets: DataFrame) -> DataFrame:
+    """(set_key, n_shingles, shingle): each set's ``least`` first shingles, without those of no other set."""
+    held = sets.select("set_key", "n_shingles", (F.col("least") - F.size("counted")).alias("lack"),
+                       F.explode("counted").alias("shingle"))
+    shared = held.withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1")
+    of_set = Window.partitionBy("set_key")
+    # shingles of one set come before all others, so the shared ones fill what they leave of ``least``
+    first = shared.withColumn("place", F.row_number().over(of_set.orderBy("sets", "shingle"))).withColumn(
+        "shared", F.count("*").over(of_set)).where("place <= lack + shared")
+    return first.select("set_key", "n_shingles", "shingle").union(
+        sets.select("set_key", "n_shingles", F.explode("others")))
 
 
 class _Groups:
@@ -303,14 +332,14 @@ def similar_groups(documents: DataFrame, folder: str, size: int = SHINGLE_WORDS,
     counts = counted(documents.select("text"), lambda b: (s for _, s in shingle_sets(b.column("text"), size)))
     rows = kept(_sketches(documents, counts, size, percent), f"{folder}/sketches")
     sets = kept(rows.where("set_key is not null").groupBy("set_key", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("rarest").alias("rarest")), f"{folder}/sets")
+        F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("least", "counted", "others")]), f"{folder}/sets")
 
-    # Of the sets that share a rare shingle, each is tied to the next smaller one if both could be similar.
+    # Of the sets that share a first shingle, each is tied to the next smaller one if both could be similar.
     # Sets between two of similar size are of similar size too, so these chains hold every possible pair.
-    rare = sets.select("set_key", "n_shingles", F.explode("rarest").alias("shingle"))
-    sets = sets.drop("rarest")
+    first = _first_shingles(sets)
+    sets = sets.select("set_key", "n_shingles", "doc_id")
     rising = Window.partitionBy("shingle").orderBy("n_shingles", "set_key")
-    near = rare.select(F.col("set_key").alias("a"), F.lag("set_key").over(rising).alias("b"),
+    near = first.select(F.col("set_key").alias("a"), F.lag("set_key").over(rising).alias("b"),
                        (100 * F.lag("n_shingles").over(rising) >= percent * F.col("n_shingles")).alias("close"))
     areas = components(near.where("close").select("a", "b"), f"{folder}/areas")
     areas = areas.union(areas.select("root", "root").distinct()).toDF("set_key", "area")
