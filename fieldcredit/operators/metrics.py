@@ -6,7 +6,7 @@ size reduces to a classes x classes grid before anything reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcredit.functions.rules import display_name
@@ -23,12 +23,19 @@ def classes_of(df: DataFrame, actual: str, predicted: str) -> DataFrame:
             .where(F.col("cls").isNotNull()).distinct())
 
 
+def _pairs(weight: str | None) -> Column:
+    return F.col(weight) if weight else F.lit(1)
+
+
 def confusion_matrix(df: DataFrame, actual: str = "actual", predicted: str = "predicted",
-                     by: str | None = None) -> DataFrame:
-    """Counts per (actual, predicted) over every class pair, zero cells included."""
+                     by: str | None = None, weight: str | None = None) -> DataFrame:
+    """Counts per (actual, predicted) over every class pair, zero cells included.
+
+    Here and below, ``weight`` names a column of how many pairs a row stands for (one by default).
+    """
     keys = [by] if by else []
     counts = df.groupBy(*keys, F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
-        F.count(F.lit(1)).alias("count"))
+        F.sum(_pairs(weight)).alias("count"))
     if by:
         cls = (counts.select(by, F.col("actual").alias("cls")).union(counts.select(by, F.col("predicted")))
                .distinct())
@@ -42,17 +49,18 @@ def confusion_matrix(df: DataFrame, actual: str = "actual", predicted: str = "pr
 
 
 def _per_class(df: DataFrame, actual: str = "actual", predicted: str = "predicted",
-               by: str | None = None) -> DataFrame:
+               by: str | None = None, weight: str | None = None) -> DataFrame:
     """tp, support, predicted count, precision, recall and f1 per class, in one aggregation.
 
     Each pair contributes an 'actual' record and a 'predicted' record, so
     the classes are the union of both columns and the pairs are read once.
     """
     keys = [by] if by else []
+    n, none = _pairs(weight).cast("bigint"), F.lit(0).cast("bigint")
     recs = F.array(
-        F.struct(F.col(actual).alias("cls"), F.lit(1).alias("s"), F.lit(0).alias("p"),
-                 (F.col(actual) == F.col(predicted)).cast("int").alias("t")),
-        F.struct(F.col(predicted).alias("cls"), F.lit(0).alias("s"), F.lit(1).alias("p"), F.lit(0).alias("t")),
+        F.struct(F.col(actual).alias("cls"), n.alias("s"), none.alias("p"),
+                 F.when(F.col(actual) == F.col(predicted), n).otherwise(none).alias("t")),
+        F.struct(F.col(predicted).alias("cls"), none.alias("s"), n.alias("p"), none.alias("t")),
     )
     j = (df.select(*keys, F.inline(recs)).where(F.col("cls").isNotNull())
          .groupBy(*keys, "cls").agg(F.sum("t").alias("tp"), F.sum("s").alias("support"), F.sum("p").alias("pred")))
@@ -65,9 +73,9 @@ def _per_class(df: DataFrame, actual: str = "actual", predicted: str = "predicte
 
 
 def classification_report(df: DataFrame, actual: str = "actual", predicted: str = "predicted",
-                          label_col: str = "row_label") -> DataFrame:
+                          label_col: str = "row_label", weight: str | None = None) -> DataFrame:
     """Per-class precision, recall, f1 and support, then accuracy, macro and weighted rows."""
-    per = _per_class(df, actual, predicted)
+    per = _per_class(df, actual, predicted, weight=weight)
     tot = per.agg(
         F.sum("support").alias("n"), F.sum("tp").alias("correct"),
         F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
@@ -120,9 +128,12 @@ def weighted_metrics(df: DataFrame, actual: str = "actual", predicted: str = "pr
                       rnd(F.try_divide(F.col("_wf"), F.col("pairs"))).alias("f1"))
 
 
-def accuracy(df: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("pairs"),
-                  F.count_if(F.col(actual) == F.col(predicted)).alias("correct")).select(
+def accuracy(df: DataFrame, actual: str = "actual", predicted: str = "predicted",
+             weight: str | None = None) -> DataFrame:
+    n = _pairs(weight)
+    right = F.when(F.col(actual) == F.col(predicted), n)
+    return df.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(name)
+                    for name, x in (("pairs", n), ("correct", right))]).select(
         "pairs", "correct", F.try_divide(F.col("correct"), F.col("pairs")).cast("double").alias("accuracy"))
 
 

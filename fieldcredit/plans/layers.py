@@ -158,11 +158,11 @@ def gold_from_landed(yields: DataFrame, attributes: DataFrame, files: DataFrame,
                      payloads: DataFrame, carry: tuple = ()) -> DataFrame:
     """Gold rows straight from the landed inputs, as one lazy plan.
 
-    Gold reads silver twice (table-wide statistics, then the rows).  The
-    per-image means, one small row per image, are cached so the executors
-    decode each landed file once.
+    Of an image, gold needs only that it can be decoded, so no pixels leave the
+    decoder.  Gold reads silver twice (table-wide statistics, then the rows);
+    the image ids are cached so the executors decode each landed file once.
     """
-    images = arrays.image_table(files)
-    means = image_means(images).persist()
-    silver = build_silver_from_means(yields, attributes, means)
+    decoded = arrays.decode_images(files, pixels=False).where(F.col("status") == "ok")
+    images = decoded.select(arrays.image_id("path").alias("field_id")).persist()
+    silver = build_silver_from_means(yields, attributes, images)
     return build_gold(silver, latest_climate_mean(payloads), carry)

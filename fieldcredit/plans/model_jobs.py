@@ -320,16 +320,32 @@ def logged_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return log.join(gold, "field_id").withColumn("predicted", F.col("verdict"))
 
 
+def counted_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pairs of logged_pairs have each (actual, predicted): a small table, computed once.
+
+    Log and gold are counted per field before they meet, so a field scored over and over is a few rows.
+    """
+    log = clean_log(Landed(spark, folder).prediction_log).where(
+        F.col("verdict").isNotNull() & F.col("field_id").isNotNull())
+    log = log.groupBy("field_id", F.col("verdict").alias("predicted")).agg(F.count("*").alias("logged"))
+    gold = gold_rows(spark, folder).groupBy("field_id", F.col(TARGET).alias("actual")).agg(F.count("*").alias("scored"))
+    counts = log.join(gold, "field_id").groupBy("actual", "predicted").agg(
+        F.sum(F.col("logged") * F.col("scored")).alias("pairs"))
+    path = run_folder(spark, "pairs") + "/counts"
+    counts.write.parquet(path)
+    return spark.read.schema(counts.schema).parquet(path)
+
+
 def live_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.accuracy(logged_pairs(spark, folder))
+    return metrics.accuracy(counted_pairs(spark, folder), weight="pairs")
 
 
 def confusion_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.confusion_matrix(logged_pairs(spark, folder))
+    return metrics.confusion_matrix(counted_pairs(spark, folder), weight="pairs")
 
 
 def classification_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.classification_report(logged_pairs(spark, folder))
+    return metrics.classification_report(counted_pairs(spark, folder), weight="pairs")
 
 
 def weighted_metrics_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,6 +113,11 @@ def _decode_batches(batches):
         )
 
 
+def _describe_batches(batches):
+    for rb in _decode_batches(batches):
+        yield rb.select([name for name in rb.schema.names if name != "data"])
+
+
 def file_name(path: str | Column = "path") -> Column:
     """Text after the last '/'."""
     p = F.col(path) if isinstance(path, str) else path
@@ -131,19 +136,23 @@ def file_kind(path: str | Column = "path") -> Column:
             .otherwise(F.lit("other")))
 
 
-def decode_files(files: DataFrame) -> DataFrame:
+def decode_files(files: DataFrame, pixels: bool = True) -> DataFrame:
     """Decode every '.npy' row of a landed-file listing; other rows are 'skipped'.
 
     Returns path, status ('ok', 'empty', 'corrupt' or 'skipped'), dtype,
     shape, data (row-major doubles, NaN as null), n_values and nan_values.
-    Only the three columns the decoder needs are shipped to Python.
+    Only the three columns the decoder needs are shipped to Python, and without
+    ``pixels`` no ``data`` comes back.
     """
-    return files.select("path", "length", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
+    content = files.select("path", "length", "content")
+    if pixels:
+        return content.mapInArrow(_decode_batches, DECODED_SCHEMA)
+    return content.mapInArrow(_describe_batches, T.StructType([f for f in DECODED_SCHEMA if f.name != "data"]))
 
 
-def decode_images(files: DataFrame) -> DataFrame:
+def decode_images(files: DataFrame, pixels: bool = True) -> DataFrame:
     """decode_files restricted to '.npy' paths; the filter runs before the decode."""
-    return decode_files(files.where(F.col("path").endswith(".npy")))
+    return decode_files(files.where(F.col("path").endswith(".npy")), pixels)
 
 
 def image_table(files: DataFrame) -> DataFrame:
@@ -154,6 +163,6 @@ def image_table(files: DataFrame) -> DataFrame:
 
 def quality_report(files: DataFrame) -> DataFrame:
     """Decode status of every landed file; non-images are 'skipped'."""
-    decoded = decode_files(files)
+    decoded = decode_files(files, pixels=False)
     return decoded.select("path", file_kind("path").alias("kind"), "status", "dtype",
                           "n_values", "nan_values")
