@@ -58,3 +58,12 @@ def test_pr_curve_and_average_precision_brute_force(spark):
     got = metrics.average_precision(df, "risk", "HIGH_RISK").first()
     assert got["average_precision"] == pytest.approx(ap)
     assert got["positives"] == P
+
+
+def test_a_weighted_row_stands_for_that_many_pairs(spark):
+    pairs = [("a", "a", 3), ("a", "b", 2), ("c", "b", 1)]
+    weighted = spark.createDataFrame(pairs, "actual string, predicted string, pairs long")
+    single = spark.createDataFrame([p[:2] for p in pairs for _ in range(p[2])], "actual string, predicted string")
+    for metric in (metrics.accuracy, metrics.confusion_matrix, metrics.classification_report):
+        assert sorted(map(str, metric(weighted, weight="pairs").collect())) == sorted(map(str, metric(single).collect()))
+    assert metrics.accuracy(weighted.limit(0), weight="pairs").first()["pairs"] == 0
