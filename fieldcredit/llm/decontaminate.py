@@ -1,8 +1,8 @@
 """Benchmark decontamination: which documents hold a test item, copied, edited or paraphrased.
 
-Every stretch of a test item gives its rarest n-gram, by count over the whole corpus, as a
-seed. Where a document has a seed, the words around it are aligned with the item by
-Smith-Waterman, and the score decides.
+Every n-gram of a test item that occurs in the corpus is a seed. Where a document has a seed,
+and enough of the item's words are around it, these are aligned with the item by Smith-Waterman,
+and the score decides.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from .shared_files import kept, new_folder
 from .texts import PLAIN, Block, blocks, shingles
 
-SEED_WORDS = 3
-STRETCH = 2
+SEED_WORDS = 2
 PASSAGE_WORDS = 64
 MIN_ITEM_WORDS = 8
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 BLOCK_WORDS = 1 << 21
 ALIGNED_AT_ONCE = 256
+HITS_AT_ONCE = 1 << 20
+WORD_BITS = 12
 
 
 class Passages:
@@ -43,13 +44,9 @@ class Passages:
         self.names = np.unique(self.grams)
 
     def seeds(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted hashes of each stretch's rarest n-gram, with its passage and place."""
-        rarity = counts[np.searchsorted(self.names, self.grams)]
-        order = np.lexsort((self.grams, rarity, self.place // STRETCH, self.passage))
-        group = np.stack([self.passage[order], self.place[order] // STRETCH])
-        first = np.append(True, (group[:, 1:] != group[:, :-1]).any(0))[:len(order)]
-        chosen = order[first]
-        chosen = chosen[np.argsort(self.grams[chosen], kind="stable")]
+        """Sorted hashes of the n-grams that occur in the corpus, each with its passage and place."""
+        there = np.flatnonzero(counts[np.searchsorted(self.names, self.grams)])
+        chosen = there[np.argsort(self.grams[there], kind="stable")]
         return self.grams[chosen], self.passage[chosen], self.place[chosen]
 
 
@@ -130,24 +127,35 @@ def align(passages: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> np.ndar
     return best
 
 
-def _pairs(block: Block, seeds: tuple, flags: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, passage, score) of every pair that shares a seed and aligns well enough."""
+def _spots(block: Block, seeds: tuple, flags: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, passage and spot, in steps of a margin, of all places where a seed lets a passage begin."""
     names, passage, place = seeds
     found, at = _windows(block)
     near = flags[found & np.uint64(len(flags) - 1)]
     found, at = found[near], at[near]
     first, last = np.searchsorted(names, found, "left"), np.searchsorted(names, found, "right")
-    n = last - first
-    seed = np.repeat(first - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
-    at = np.repeat(at, n)
-    text, passage, start = block.text_of_word[at], passage[seed], at - place[seed]
-    # seeds whose passages would begin within a few words of each other mark the same place
-    margin = 8 + passages.sizes[passage] // 4
-    spot = np.unique(np.stack([text, passage, start // margin]), axis=1)
-    text, passage = spot[0], spot[1]
+    parts = np.flatnonzero(np.diff(np.cumsum(last - first) // HITS_AT_ONCE)) + 1
+    width = len(block.starts) + 2 * PASSAGE_WORDS  # a passage may begin before its text
+    spots = [np.zeros(0, np.int64)]
+    for first, last, at in zip(*(np.split(x, parts) for x in (first, last, at))):
+        n = last - first
+        seed = np.repeat(first - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
+        at = np.repeat(at, n)
+        start = at - place[seed]
+        # seeds whose passages would begin within a few words of each other mark the same place
+        margin = 8 + passages.sizes[passage[seed]] // 4
+        pair = block.text_of_word[at] * len(passages.sizes) + passage[seed]
+        spots.append(np.unique(pair * width + start // margin + PASSAGE_WORDS))
+    pair, spot = np.divmod(np.unique(np.concatenate(spots)), width)
+    return *np.divmod(pair, len(passages.sizes)), spot - PASSAGE_WORDS
+
+
+def _pairs(block: Block, seeds: tuple, flags: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, passage, score) of every pair that shares a seed and aligns well enough."""
+    text, passage, spot = _spots(block, seeds, flags, passages)
     margin = 8 + passages.sizes[passage] // 4
-    begin = np.maximum(block.word_bounds[text], (spot[2] - 1) * margin)
-    end = np.minimum(block.word_bounds[text + 1], (spot[2] + 2) * margin + passages.sizes[passage])
+    begin = np.maximum(block.word_bounds[text], (spot - 1) * margin)
+    end = np.minimum(block.word_bounds[text + 1], (spot + 2) * margin + passages.sizes[passage])
     score = np.zeros(len(text))
     words = block.words()
     order = np.argsort(end - begin, kind="stable")
@@ -155,8 +163,14 @@ def _pairs(block: Block, seeds: tuple, flags: np.ndarray, passages: Passages) ->
         rows = order[k:k + ALIGNED_AT_ONCE]
         columns = begin[rows, None] + np.arange((end - begin)[rows].max())
         texts = np.where(columns < end[rows, None], words[np.minimum(columns, len(words) - 1)], 0)
-        sizes = passages.sizes[passage[rows]]
-        score[rows] = align(passages.words[passage[rows]], sizes, texts) / (MATCH * sizes)
+        wanted, sizes = passages.words[passage[rows]], passages.sizes[passage[rows]]
+        # no alignment scores more than all words that both have; equal lower bits only let more through
+        there = np.zeros((len(rows), 1 << WORD_BITS), bool)
+        row, low = np.arange(len(rows))[:, None], np.uint64((1 << WORD_BITS) - 1)
+        there[row, texts & low] = True
+        shared = (there[row, wanted & low] & (wanted != 0)).sum(1)
+        able = shared >= MIN_SCORE * sizes
+        score[rows[able]] = align(wanted[able], sizes[able], texts[able]) / (MATCH * sizes[able])
     good = score >= MIN_SCORE
     return text[good], passage[good], score[good]
 
@@ -164,8 +178,8 @@ def _pairs(block: Block, seeds: tuple, flags: np.ndarray, passages: Passages) ->
 def find_leaks(documents: DataFrame, benchmark: DataFrame, folder: str) -> DataFrame:
     """``documents`` with ``leaks``: the test items that each text holds, with their scores.
 
-    A score is the alignment's share of a perfect one, 0.5 at least. Words are compared without
-    case and ASCII punctuation. An item of over 64 words counts as found when any of its passages
+    A score is the alignment's share of a perfect one, 0.5 at least. An edited copy is found if two
+    adjacent words of the item are left in it. Words are compared without case and ASCII punctuation. An item of over 64 words counts as found when any of its passages
     is. Items of under 8 words can't be told from chance and are not searched for; null texts
     hold nothing; an item without an id is reported as -1. A column ``leaks`` is replaced.
     The items are searched in blocks of bounded size, each against all documents.

@@ -98,6 +98,18 @@ def test_leaks_are_found_copied_or_edited(spark):
     assert decontaminate.find_leaks(table, benchmark.limit(0), new_folder(spark, "test")).count() == len(documents)
 
 
+@pytest.mark.parametrize("nth", [3, 4])
+def test_leaks_with_every_nth_word_replaced_are_found(spark, nth):
+    random_ = random.Random(9)
+    items = [sentence(random_, n) for n in (12, 16, 23, 40, 64) for _ in range(6)]
+    # made-up edited copies
+    copies = [[f"new{random_.randint(0, 3000)}" if k % nth == nth - 1 else w for k, w in enumerate(item)] for item in items]
+    rows = [(k, " ".join(sentence(random_, 40) + copy + sentence(random_, 40))) for k, copy in enumerate(copies)]
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark, new_folder(spark, "test"))
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {k: [k] for k in range(len(items))}
+
+
 def plain_groups(sets, percent):
     group = list(range(len(sets)))
     for i in range(len(sets)):
