@@ -1,12 +1,15 @@
 """Secret scans with DataFrame functions only.
 
 Known forms (assignments of passwords or keys, access keys, long hexadecimal strings) are found
-by pattern. Other tokens are secrets if they look random: a battery of tests asks whether a
-token could be ordinary text, and a false-discovery rate over the whole corpus decides.
+by pattern. Other tokens are secrets if they look random: how characters follow each other in the
+corpus's ordinary tokens tells how likely a token is as ordinary text, and a false-discovery rate
+over the whole corpus decides.
 """
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +32,16 @@ ALPHABETS = {
     "lower_digits": "0123456789abcdefghijklmnopqrstuvwxyz",
     "base64": "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz",
 }
-#: The chance that two characters of ordinary text are equal.
-COINCIDENCE = 0.06
-#: Least serial correlation, and least share by which the number of runs is off, of ordered text.
-ORDER = 0.75
+#: Percent of letters a to z in English text, with which the search for ordinary tokens begins.
+LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.8, 4.0, 2.4,
+           6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.15, 2.0, 0.1)
+#: How often a character is followed by one of its own kind (letters of one case, digits), before any count.
+SAME_KIND = 0.9
+#: Weight of that first guess against the counted pairs: as so many pairs, and as a share at least.
+GUESS_PAIRS, GUESS_SHARE = 50, 0.05
+#: Tokens count as ordinary at first if random characters explain them by fewer bits than this better.
+CLEAR_BITS = 10
+FIRST_CODE, CODES = ord("+"), ord("z") - ord("+") + 1
 
 _found = "array<struct<start:int,end:int,value:string>>"
 
@@ -54,57 +63,54 @@ def matches(text: Column, pattern: str) -> Column:
                   ).otherwise(F.array().cast(_found))
 
 
-def _below(z: Column) -> Column:
-    """The normal distribution up to z, close enough for p-values far out in the tail."""
-
-    def share(z: Column) -> Column:
-        tail = 0.5 * F.exp(-0.717 * F.abs(z) - 0.416 * z * z)
-        return F.when(z < 0, tail).otherwise(1 - tail)
-
-    return F.get(F.transform(F.array(z), share), F.lit(0))  # so that z stands in the plan once
+def follow_bits(pairs: dict[str, int]) -> list[float]:
+    """Bits that each character costs after each other one in ordinary tokens, given counts of pairs."""
+    kinds = {"abcdefghijklmnopqrstuvwxyz": LETTERS, "ABCDEFGHIJKLMNOPQRSTUVWXYZ": LETTERS, "0123456789": (10,) * 10, "+-/_": (25,) * 4}
+    kind = {c: k for k in kinds for c in k}
+    share = {c: x / sum(kinds[k]) for k in kinds for c, x in zip(k, kinds[k])}
+    bits = [0.0] * CODES ** 2
+    for a in kind:
+        stay = 1 / len(kinds) if kind[a] == "+-/_" else SAME_KIND
+        total = sum(pairs.get(a + b, 0) for b in kind)
+        for b in kind:
+            guess = share[b] * (stay if kind[a] == kind[b] else (1 - stay) / (len(kinds) - 1))
+            seen = (pairs.get(a + b, 0) + GUESS_PAIRS * guess) / (total + GUESS_PAIRS)
+            bits[(ord(a) - FIRST_CODE) * CODES + ord(b) - FIRST_CODE] = -log2((1 - GUESS_SHARE) * seen + GUESS_SHARE * guess)
+    return bits
+
+
+def random_bits(token: Column, follow: list[float]) -> Column:
+    """By how many bits random characters of the narrowest alphabet that fits explain a token better than order does.
+
+    Order is the best of three: characters follow each other as in ordinary tokens; each is the same
+    as the last one or next to it; or the token has only a few different ones. Of ordinary tokens,
+    a share of 2 ** -bits at most reaches so many bits.
+    """
+    table = F.split(F.lit(" ".join(f"{x:.2f}" for x in follow)), " ").cast("array<double>")
+    codes = F.transform(F.split(token, ""), lambda c: F.ascii(c) - FIRST_CODE)
+    size = F.when(F.lit(False), F.lit(1.0))
+    for alphabet in ALPHABETS.values():
+        letters = alphabet.replace("-", "\\-")
+        size = size.when(token.rlike(f"^[{letters}]+$"), F.lit(log2(len(alphabet))))
 
+    def compared(x: Column) -> Column:
+        codes, each = x["codes"], x["each"]
+        n = F.size(codes)
+        after = lambda bits: F.aggregate(F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1), bits), F.lit(0.0), lambda a, b: a + b)
+        usual = after(lambda a, b: F.get(table, a * CODES + b))
+        steps = after(lambda a, b: F.when(F.abs(a - b) <= 1, F.lit(log2(3 / 0.9))).otherwise(each + log2(10)))
+        kinds = F.size(F.array_distinct(codes))
+        few = n * F.log2(kinds.cast("double")) + (kinds - 1) * each
+        return F.least(usual, steps, few) - (n - 1) * each
 
-def ordinary_p(token: Column) -> Column:
-    """The p-value of "this token is ordinary or ordered text", under the narrowest alphabet that fits.
+    return F.get(F.transform(F.array(F.struct(codes.alias("codes"), size.alias("each"))), compared), F.lit(0))
 
-    All three tests must speak against it, so the largest p-value counts:
-    - chi-squared distance of the character counts from a uniform alphabet: ordinary text is far
-      from uniform, the further the longer it is;
-    - runs of characters in the upper or lower half of the alphabet;
-    - correlation of each character with the next.
-    A short token can't reach a small value.
-    """
 
-    def tests(alphabet: str) -> Column:
-        size = len(alphabet)
-        n = F.length(token).cast("double")
-        counts = F.transform(F.array(*map(F.lit, alphabet)), lambda c: n - F.length(F.replace(token, c, F.lit(""))))
-        squares = F.aggregate(counts, F.lit(0.0), lambda total, c: total + c * c)
-        apart = size * max(COINCIDENCE, 2 / size) - 1
-        distance = squares * size / n - n
-        uneven = _below((distance - (size - 1) - n * apart) / F.sqrt(2 * (size - 1) + 4 * n * apart))
-
-        codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c).cast("double"))
-        total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
-        mean = total(codes) / n
-        near = F.transform(codes, lambda x: x - mean)
-        pairs = F.zip_with(F.slice(near, 1, F.length(token) - 1), F.slice(near, 2, F.length(token)), lambda a, b: a * b)
-        spread = total(F.transform(near, lambda x: x * x))
-        correlation = F.when(spread > 0, F.abs(total(pairs)) / spread).otherwise(1.0)
-
-        high = F.transform(codes, lambda x: (x > size / 2).cast("double"))
-        changes = total(F.zip_with(F.slice(high, 1, F.length(token) - 1), F.slice(high, 2, F.length(token)),
-                                   lambda a, b: F.abs(a - b)))
-        upper = total(high)
-        expected = 2 * upper * (n - upper) / n
-        off = F.when(expected > 0, F.abs(changes - expected) / expected).otherwise(1.0)
-        return F.greatest(uneven, *(_below((x - ORDER) * F.sqrt(n)) for x in (correlation, off)))
-
-    chosen = F.when(F.lit(False), F.lit(1.0))
-    for alphabet in ALPHABETS.values():
-        letters = alphabet.replace("-", "\\-")
-        chosen = chosen.when(token.rlike(f"^[{letters}]+$"), tests(alphabet))
-    return chosen.otherwise(1.0)
+def ordinary_pairs(tokens: DataFrame) -> dict[str, int]:
+    """How often each two characters follow each other in the different ordinary tokens of ``tokens`` (value)."""
+    ordinary = tokens.distinct().where(random_bits(F.col("value"), follow_bits({})) < CLEAR_BITS)
+    pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda k: F.substr("value", k, F.lit(2)))
+    return {r.pair: r["count"] for r in ordinary.select(F.explode(pairs).alias("pair")).groupBy("pair").count().collect()}
 
 
 def _spans(found: Column, kind: str) -> Column:
@@ -119,7 +125,7 @@ def scan_secrets(documents: DataFrame, folder: str, false_discoveries: float = F
     share of ``false_discoveries`` at most is expected to be ordinary: p-values, weighted by the
     token's length against the mean length, are counted over the whole corpus in steps of an
     eighth of a power of two, and the largest step that keeps the share is the limit. Texts are
-    read once; what was found is written to ``folder``.
+    read once; what was found, tokens included, is written to ``folder``.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     assigned = F.filter(matches(text, ASSIGN), lambda x: F.length(F.regexp_extract(x["value"], ASSIGN, 2)) >= MIN_ASSIGNED)
@@ -128,8 +134,12 @@ def scan_secrets(documents: DataFrame, folder: str, false_discoveries: float = F
     based = documents.select(*own, "text", F.array_sort(known).alias("base"))
     other = F.filter(matches(text, TOKEN), lambda t: ~F.exists(
         F.col("base"), lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    tokens = F.transform(other, lambda t: F.struct(t["start"], t["end"], ordinary_p(t["value"]).alias("p")))
-    found = kept(based.select(*own, "base", tokens.alias("tokens")), f"{folder}/found")
+    tokens = F.transform(other, lambda t: F.struct(t["start"], t["end"], t["value"]))
+    read = kept(based.select(*own, "base", tokens.alias("tokens")), f"{folder}/read")
+    follow = follow_bits(ordinary_pairs(read.select(F.explode("tokens.value").alias("value"))))
+    judged = F.transform("tokens", lambda t: F.struct(
+        t["start"], t["end"], F.pow(F.lit(2.0), -F.greatest(random_bits(t["value"], follow), F.lit(0.0))).alias("p")))
+    found = kept(read.withColumn("tokens", judged), f"{folder}/found")
 
     each = found.select(F.explode("tokens").alias("t")).select((F.col("t.end") - F.col("t.start")).alias("n"), "t.p")
     lengths = each.agg(F.avg("n").alias("mean"), F.count("*").alias("m"))

@@ -42,6 +42,30 @@ def test_random_tokens_are_secrets_and_ordinary_ones_are_not(spark):
     assert secrets.scan_secrets(table.limit(0), new_folder(spark, "test")).count() == 0
 
 
+def test_random_keys_are_found_among_many_ordinary_tokens(spark):
+    random_ = random.Random(10)
+    words = """account address archive background between building calendar category change children collection
+        comment company computer content country customer database delivery development document education energy
+        environment example family feature government group history image information interest language library
+        machine management market message minister morning network number office organization package people
+        picture policy position problem process product program project question report research school science
+        section security service society station student summer system teacher technology travel university
+        version village water weather window winter world writing""".split()
+    title = lambda w: "".join(x.capitalize() for x in w)
+    forms = ["-".join, "_".join, "/".join, "".join, title, lambda w: "_".join(w).upper(),
+             lambda w: f"{random_.randint(2000, 2030)}/{random_.randint(10, 12)}/" + "-".join(w)]
+    plain = [random_.choice(forms)(random_.choices(words, k=random_.randint(3, 6))) for _ in range(4000)]
+    plain = [t for t in plain if len(t) >= 20]
+    # made-up keys
+    keys = {(name, n): ["".join(random_.choices(secrets.ALPHABETS[name], k=n)) for _ in range(10)]
+            for name in ("upper_hex", "lower", "base32", "lower_digits", "base64") for n in (32, 40)}
+    texts = plain + [k for group in keys.values() for k in group]
+    table = spark.createDataFrame([(k, f"see {t} there") for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {texts[k] for k, spans in joined(secrets.scan_secrets(table, new_folder(spark, "test")).collect(), "spans").items() if spans}
+    assert {name: sum(k in found for k in group) >= 9 for name, group in keys.items()} == dict.fromkeys(keys, True)
+    assert len(found & set(plain)) <= 2
+
+
 def test_personal_data_matches_plain_patterns():
     random_ = random.Random(5)
     digits = lambda text: re.sub("[^0-9]", "", text)
