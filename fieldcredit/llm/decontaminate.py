@@ -29,17 +29,25 @@ WORD_BITS = 12
 
 
 class Passages:
-    """Passages of test items, at most 64 words each, and the n-grams in them."""
+    """Passages of test items, at most 64 words each, and the n-grams in them; short items as a whole."""
 
     def __init__(self, items: list[int], words: list[np.ndarray]):
+        short = [(len(w), shingles(w, len(w))[0], item) for item, w in zip(items, words) if len(w) < MIN_ITEM_WORDS]
+        #: By number of words: sorted hashes of the short items, and the items.
+        self.short = {}
+        for size in {n for n, _, _ in short}:
+            names, own = zip(*sorted((name, item) for n, name, item in short if n == size))
+            self.short[size] = np.array(names, np.uint64), np.array(own, np.int64)
+        items = [item for item, w in zip(items, words) if len(w) >= MIN_ITEM_WORDS]
+        words = [w for w in words if len(w) >= MIN_ITEM_WORDS]
         self.items = np.array(items, np.int64)
-        self.sizes = np.array([len(w) for w in words])
+        self.sizes = np.array([len(w) for w in words], np.int64)
         self.words = np.zeros((len(words), max(self.sizes, default=1)), np.uint64)
         for row, w in zip(self.words, words):
             row[:len(w)] = w
         grams = [shingles(w, SEED_WORDS) for w in words]
         self.grams = np.concatenate([*grams, np.zeros(0, np.uint64)])
-        self.passage = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+        self.passage = np.repeat(np.arange(len(grams)), np.array([len(g) for g in grams], np.int64))
         self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])
         self.names = np.unique(self.grams)
 
@@ -56,7 +64,7 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Passages]:
     for row in benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).toLocalIterator():
         for _, _, data, bounds in blocks(pa.array([row.text])):
             found = Block(data, bounds, PLAIN).words()
-            if len(found) < MIN_ITEM_WORDS:
+            if not len(found):
                 continue
             for part in np.array_split(found, -(-len(found) // PASSAGE_WORDS)):
                 items.append(-1 if row.item_id is None else row.item_id)
@@ -76,11 +84,11 @@ def _lookup(names: np.ndarray) -> np.ndarray:
     return flags
 
 
-def _windows(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of every n-gram that lies within one text."""
+def _windows(block: Block, size: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of every n-gram of ``size`` words that lies within one text."""
     words = block.words()
-    found = shingles(words, SEED_WORDS) if len(words) >= SEED_WORDS else np.zeros(0, np.uint64)
-    whole = block.text_of_word[:len(found)] == block.text_of_word[SEED_WORDS - 1:SEED_WORDS - 1 + len(found)]
+    found = shingles(words, size) if len(words) >= size else np.zeros(0, np.uint64)
+    whole = block.text_of_word[:len(found)] == block.text_of_word[size - 1:size - 1 + len(found)]
     return found[whole], np.flatnonzero(whole)
 
 
@@ -175,12 +183,22 @@ def _pairs(block: Block, seeds: tuple, flags: np.ndarray, passages: Passages) ->
     return text[good], passage[good], score[good]
 
 
+def _copies(block: Block, passages: Passages) -> Iterator[tuple[int, int]]:
+    """(text, item) of every short item that a text holds word for word."""
+    for size, (names, items) in passages.short.items():
+        found, at = _windows(block, size)
+        first, last = np.searchsorted(names, found, "left"), np.searchsorted(names, found, "right")
+        hit = last > first
+        for text, k, end in np.unique(np.stack([block.text_of_word[at[hit]], first[hit], last[hit]]), axis=1).T:
+            yield from ((int(text), int(item)) for item in items[k:end])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, folder: str) -> DataFrame:
     """``documents`` with ``leaks``: the test items that each text holds, with their scores.
 
     A score is the alignment's share of a perfect one, 0.5 at least. An edited copy is found if two
     adjacent words of the item are left in it. Words are compared without case and ASCII punctuation. An item of over 64 words counts as found when any of its passages
-    is. Items of under 8 words can't be told from chance and are not searched for; null texts
+    is. Items of under 8 words are found only word for word, with a score of 1; null texts
     hold nothing; an item without an id is reported as -1. A column ``leaks`` is replaced.
     The items are searched in blocks of bounded size, each against all documents.
     """
@@ -201,9 +219,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, folder: str) -> DataF
                 found = batch.column(to).to_pylist()
                 for first, _, data, bounds in blocks(batch.column(at)):
                     best: dict[tuple[int, int], float] = {}
-                    for text, passage, score in zip(*_pairs(Block(data, bounds, PLAIN), seeds, flags, passages)):
+                    block = Block(data, bounds, PLAIN)
+                    for text, passage, score in zip(*_pairs(block, seeds, flags, passages)):
                         key = first + int(text), int(passages.items[passage])
                         best[key] = max(best.get(key, 0.0), float(score))
+                    best.update({(first + text, item): 1.0 for text, item in _copies(block, passages)})
                     for (text, item), score in sorted(best.items()):
                         found[text] = [*found[text], {"item_id": item, "score": score}]
                 yield batch.set_column(to, batch.schema.field(to).name, pa.array(found, kind))

@@ -134,6 +134,15 @@ def test_leaks_with_every_nth_word_replaced_are_found(spark, nth):
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {k: [k] for k in range(len(items))}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = [(1, "What is the capital of France?"), (2, "Name two primes"), (3, "name two PRIMES!"), (4, "Why?"), (5, "..."), (None, "as is")]
+    texts = ["Q: what is the capital of France", "what is the big capital of France", "name two. Primes, why", "name two", "primes as", "is", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_leaks(table, benchmark, new_folder(spark, "test")).collect()
+    assert {r.doc_id: [(x.item_id, x.score) for x in r.leaks] for r in found if r.leaks} == {0: [(1, 1.0)], 2: [(2, 1.0), (3, 1.0), (4, 1.0)]}
+
+
 def plain_groups(sets, percent):
     group = list(range(len(sets)))
     for i in range(len(sets)):
