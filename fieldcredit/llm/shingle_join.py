@@ -272,15 +272,24 @@ def _near_links(documents: DataFrame, nodes: DataFrame, size: int, percent: int,
     def chosen(key: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
         return mixed(key.view(np.uint64) ^ mixed(doc_id.view(np.uint64)))
 
-    column = lambda batch, name: batch.column(name).to_numpy().astype(np.int64)
+    column = lambda batch, name: pc.fill_null(batch.column(name), 0).to_numpy().astype(np.int64)
     # a filter of fixed size keeps most texts that have no neighbour out of the shuffle; the join is exact
     wanted = counted(nodes.select("set_key", "doc_id"), lambda b: [chosen(column(b, "set_key"), column(b, "doc_id"))])
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.zeros(0, np.int64)
         for batch in batches:
             ids = batch.column("doc_id")
             keys = np.array([set_key(s) if len(s) else 0 for _, s in shingle_sets(batch.column("text"), size)], np.int64)
-            there = wanted.value[_counter(chosen(keys, pc.fill_null(ids, 0).to_numpy().astype(np.int64)))] > 0
+            there = wanted.value[_counter(chosen(keys, column(batch, "doc_id")))] > 0
+            # copies without an id can't be told apart: one of each set is enough
+            nameless = np.flatnonzero(there & ids.is_null().to_numpy(zero_copy_only=False))
+            if len(nameless):
+                new, first = np.unique(keys[nameless], return_index=True)
+                fresh = ~np.isin(new, sent)
+                there[nameless] = False
+                there[nameless[first[fresh]]] = True
+                sent = np.append(sent, new[fresh])
             found = pa.record_batch([pa.array(keys), ids, batch.column("text")], names=["key", "id", "text"])
             yield found.filter(pa.array(there))
 
@@ -292,7 +301,7 @@ def _near_links(documents: DataFrame, nodes: DataFrame, size: int, percent: int,
     # block i meets every block j >= i once, in one unit each
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
-    units = found.join(placed, (F.col("key") == F.col("set_key")) & (F.col("id") == F.col("doc_id"))).select(
+    units = found.join(placed, (F.col("key") == F.col("set_key")) & F.col("id").eqNullSafe(F.col("doc_id"))).select(
         "area", "block", "set_key", "text", F.explode(meets).alias("unit")).select("area", "unit.i", "unit.j", "block", "set_key", "text")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -343,7 +352,7 @@ def similar_groups(documents: DataFrame, folder: str, size: int = SHINGLE_WORDS,
                        (100 * F.lag("n_shingles").over(rising) >= percent * F.col("n_shingles")).alias("close"))
     areas = components(near.where("close").select("a", "b"), f"{folder}/areas")
     areas = areas.union(areas.select("root", "root").distinct()).toDF("set_key", "area")
-    nodes = kept(areas.join(sets.where("doc_id is not null"), "set_key"), f"{folder}/nodes")
+    nodes = kept(areas.join(sets, "set_key"), f"{folder}/nodes")
 
     roots = components(_near_links(documents, nodes, size, percent, folder), f"{folder}/links")
     labelled = sets.join(roots, F.col("set_key") == F.col("node"), "left").select(

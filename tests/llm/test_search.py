@@ -189,6 +189,15 @@ def test_similar_groups_match_brute_force(spark, monkeypatch):
         (k, len(s), least[g]) for (k, _), s, g in zip(rows, sets, group))
 
 
+def test_texts_without_an_id_link_others(spark):
+    words = [f"w{k}" for k in range(100)]
+    text = lambda first, end: " ".join(words[first:end])
+    # the first and last are similar to the one between them, but not to each other
+    rows = [(5, text(0, 80)), (None, text(8, 88)), (None, text(8, 88)), (7, text(16, 96)), (None, "alone here"), (8, "one more")]
+    found = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), new_folder(spark, "test")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 5), (0, 5), (5, 5), (7, 5), (8, 8)]
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{k}" for k in range(60))
     rows = [(3, text, "a"), (2, text + " more", "b"), (9, "alone here", "c"), (9, "alone here", "c"), (None, "x", None)]
