@@ -15,6 +15,7 @@ into blocks that meet in pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .components import components
 from .shared_files import kept, new_folder
@@ -338,6 +340,11 @@ def similar_groups(documents: DataFrame, folder: str, size: int = SHINGLE_WORDS,
     link with nothing. Rows without an id count as texts but can't name a group: theirs is named by
     the others, or null. Rows that repeat an id are judged each by its own text.
     """
+    return _grouped(documents, folder, size, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped(documents: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
+    """``similar_groups`` with each row's ``set_key``, and ``first_key``: the set that comes first in its group."""
     counts = counted(documents.select("text"), lambda b: (s for _, s in shingle_sets(b.column("text"), size)))
     rows = kept(_sketches(documents, counts, size, percent), f"{folder}/sketches")
     sets = kept(rows.where("set_key is not null").groupBy("set_key", "n_shingles").agg(
@@ -357,28 +364,41 @@ def similar_groups(documents: DataFrame, folder: str, size: int = SHINGLE_WORDS,
     roots = components(_near_links(documents, nodes, size, percent, folder), f"{folder}/links")
     labelled = sets.join(roots, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root"))
-    least = labelled.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = kept(labelled.join(least, "root").select("set_key", "component_id"), f"{folder}/named")
+    least = labelled.groupBy("root").agg(
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "set_key"))).alias("first"))
+    named = kept(labelled.join(least, "root").select(
+        "set_key", F.col("first.doc_id").alias("component_id"), F.col("first.set_key").alias("first_key")), f"{folder}/named")
     return rows.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        "doc_id", "n_shingles", "set_key", "first_key", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def one_of_each(documents: DataFrame, folder: str, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """``documents`` with the smallest doc_id of each group of near duplicates only.
+    """``documents`` with one row of each group of near duplicates only, of the smallest doc_id.
 
-    Rows of one doc_id count as one document, of which a single row stays; it stays if any of its
-    texts has no smaller neighbour. Rows without an id stay. What goes is a table of ids, which
-    Spark broadcasts while it is small, so texts need not be shuffled.
+    Rows that repeat an id are judged each by its own text. Rows without an id or without words
+    stay. What goes is a table of ids, which Spark broadcasts while it is small, so texts need not
+    be shuffled; only rows that repeat an id are compared by their sets as well.
     """
-    ids = similar_groups(documents, folder, size, percent).where("doc_id is not null").groupBy("doc_id").agg(
-        F.min(F.col("doc_id") != F.col("component_id")).alias("near_gone"), F.count("*").alias("near_rows"))
-    ids = kept(ids.where("near_gone or near_rows > 1"), f"{folder}/ids")
-    gone, repeated = ids.where("near_gone").select("doc_id"), ids.where("not near_gone").select("doc_id")
-    left = documents.join(gone, "doc_id", "left_anti")
-    if not repeated.isEmpty():
-        left = left.join(repeated, "doc_id", "left_anti").unionByName(
-            left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return left.select(*documents.columns)
+    stays = F.col("set_key").isNull() | (F.col("doc_id") == F.col("component_id")) & (F.col("set_key") == F.col("first_key"))
+    rows = _grouped(documents, folder, size, percent).where("doc_id is not null").withColumn("stays", stays)
+    ids = kept(rows.groupBy("doc_id").agg(F.max("stays").alias("near_stays"), F.count("*").alias("near_rows")).where(
+        "not near_stays or near_rows > 1"), f"{folder}/ids")
+    gone, repeated = ids.where("not near_stays").select("doc_id"), ids.where("near_stays").select("doc_id")
+    left = documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    if repeated.isEmpty():
+        return left
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [set_key(s) if len(s) else None for _, s in shingle_sets(batch.column(batch.schema.get_field_index("text")), size)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.int64())], [*batch.schema.names, "near_key"])
+
+    again = left.join(repeated, "doc_id", "left_semi").select(*documents.columns)
+    again = again.mapInArrow(keyed, StructType([*again.schema.fields, StructField("near_key", LongType())]))
+    staying = rows.where("stays").select("doc_id", F.col("set_key").alias("near_key"))
+    one = again.join(staying, ["doc_id", "near_key"], "left_semi").dropDuplicates(["doc_id", "near_key"])
+    parts = left.join(repeated, "doc_id", "left_anti"), one, again.where("near_key is null")
+    return reduce(DataFrame.unionByName, (part.select(*documents.columns) for part in parts))
 
 
 def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -205,6 +205,13 @@ def test_one_of_each_group_stays(spark):
     assert left.columns == ["doc_id", "text", "label"] and sorted(r.doc_id or 0 for r in left.collect()) == [0, 2, 9]
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_texts(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(3, text), (9, text + " more"), (9, "alone here"), (9, "alone too"), (9, "alone too"), (9, None), (4, text)]
+    left = shingle_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), new_folder(spark, "test")).collect()
+    assert sorted((r.doc_id, r.text or "") for r in left) == [(3, text), (9, ""), (9, "alone here"), (9, "alone too")]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, 101), (7, 7)]
     found = components.components(spark.createDataFrame(links, "a long, b long"), new_folder(spark, "test")).collect()
