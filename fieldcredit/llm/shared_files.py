@@ -37,15 +37,21 @@ def opened(name: str) -> pa.NativeFile:
     return store.open_input_file(path)
 
 
+def removed(name: str) -> None:
+    """Delete a file that the caller made with ``create``."""
+    store, path = fs.FileSystem.from_uri(name)
+    store.delete_file(path)
+
+
 def kept(table: DataFrame, folder: str) -> DataFrame:
     """``table`` written once as Parquet and read again, so that later steps never recompute it."""
     table.write.parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
-def one_file_each(files: DataFrame) -> DataFrame:
-    """The table of files dealt out so that tasks have about one file each."""
-    return files.repartition(max(1, files.count()))
+def one_file_each(files: DataFrame, most: int = 20_000) -> DataFrame:
+    """The table of files dealt out so that tasks have about one file each, more beyond ``most`` files."""
+    return files.repartition(min(max(1, files.count()), most))
 
 
 def record_batches(rows: Iterator[dict], schema: pa.Schema, limit: int = 1000, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
