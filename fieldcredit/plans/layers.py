@@ -154,6 +154,12 @@ def assemble_features(climate: DataFrame, soil: DataFrame, yields: DataFrame) ->
     return climate.join(soil, "field_id").join(yields, "field_id")
 
 
+def readable_images(files: DataFrame) -> DataFrame:
+    """(field_id) of every landed image that can be decoded; no pixels leave the decoder."""
+    decoded = arrays.decode_images(files, pixels=False).where(F.col("status") == "ok")
+    return decoded.select(arrays.image_id("path").alias("field_id"))
+
+
 def gold_from_landed(yields: DataFrame, attributes: DataFrame, files: DataFrame,
                      payloads: DataFrame, carry: tuple = ()) -> DataFrame:
     """Gold rows straight from the landed inputs, as one lazy plan.
@@ -162,7 +168,6 @@ def gold_from_landed(yields: DataFrame, attributes: DataFrame, files: DataFrame,
     decoder.  Gold reads silver twice (table-wide statistics, then the rows);
     the image ids are cached so the executors decode each landed file once.
     """
-    decoded = arrays.decode_images(files, pixels=False).where(F.col("status") == "ok")
-    images = decoded.select(arrays.image_id("path").alias("field_id")).persist()
+    images = readable_images(files).persist()
     silver = build_silver_from_means(yields, attributes, images)
     return build_gold(silver, latest_climate_mean(payloads), carry)

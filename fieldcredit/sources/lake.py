@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from fieldcredit.sources.files import listed
+
 # Largest number of image rows per bronze file.
 IMAGE_ROWS_PER_FILE = 250
 
@@ -27,15 +27,6 @@ def read_table(spark: SparkSession, uri: str, missing_ok: bool = False,
         raise
 
 
-def read_shards(spark: SparkSession, prefix: str, glob: str = "*.parquet") -> DataFrame:
-    """All Parquet shards under a prefix; unreadable shards are skipped."""
-    return (spark.read.option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true")
-            .option("ignoreCorruptFiles", "true")
-            .option("mergeSchema", "true")
-            .parquet(prefix))
-
-
 def write_layer(df: DataFrame, uri: str) -> None:
     """Replace a layer table with the rows of ``df``."""
     df.write.mode("overwrite").parquet(uri)
@@ -62,13 +53,24 @@ def read_landing_files(spark: SparkSession, root: str, glob: str | None = None)
                         "length", "content")
 
 
-def ingest_csv_dir(spark: SparkSession, src: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Read landed CSV tables with a header row and inferred types, one per name."""
-    out = {}
-    for name in names:
-        out[name] = (spark.read.option("header", "true").option("inferSchema", "true")
-                     .option("escape", '"').csv(f"{src.rstrip('/')}/{name}.csv"))
-    return out
+def read_landed_csv(spark: SparkSession, uri: str) -> DataFrame:
+    """A CSV file with a header row and inferred types.
+
+    Cells keep commas, doubled quotes, backslashes, line breaks and outer spaces. A file with line breaks
+    in cells can't be split, so each file is one task's work, which reads it as a stream.
+    """
+    return (spark.read.option("header", "true").option("inferSchema", "true").option("multiLine", "true")
+            .option("escape", '"').option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(uri))
+
+
+def ingest_csv_folder(spark: SparkSession, src: str, dst: str) -> dict[str, str]:
+    """Replace a table ``dst/<name>`` for each file ``<name>.csv`` directly in ``src``; returns their places by name."""
+    written = {}
+    for address, _ in listed(src, ".csv"):
+        name = address.rsplit("/", 1)[1].removesuffix(".csv")
+        written[name] = f"{dst.rstrip('/')}/{name}"
+        write_layer(read_landed_csv(spark, address), written[name])
+    return written
 
 
 def text_notes(files: DataFrame) -> DataFrame:

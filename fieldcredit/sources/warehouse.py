@@ -31,6 +31,28 @@ def publish_table(df: DataFrame, table: str = SCORING_TABLE, url: str | None = N
     writer.saveAsTable(table)
 
 
+def table_place(spark: SparkSession, table: str) -> str | None:
+    """Where the catalog says that a table's files lie; None without such a table."""
+    if not spark.catalog.tableExists(table):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0].data_type if rows else None
+
+
+def point_table(spark: SparkSession, table: str, path: str | None) -> None:
+    """Make a catalog table stand for the Parquet files in ``path``; without a path, take it out of the catalog.
+
+    Only the catalog changes, in one step; no file is written or deleted.
+    """
+    if not path:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    elif spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path, "parquet")
+
+
 def read_warehouse(spark: SparkSession, table: str = SCORING_TABLE, url: str | None = None,
                    properties: dict | None = None, query: str | None = None,
                    partition_column: str | None = None, lower: int | None = None,

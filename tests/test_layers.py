@@ -172,11 +172,9 @@ def test_csv_and_text_ingest_round_trip(spark, tmp_path):
     # Made-up landed files for the test.
     (src / "Train.csv").write_text('Field_ID,Yield\nF1,1.5\n"F2",\nF1,2.0\n')
     (src / "readme.txt").write_text("notes, with a comma")
-    tables = lake.ingest_csv_dir(spark, str(src), ["Train"])
-    rows = sorted(map(tuple, tables["Train"].collect()), key=str)
-    assert rows == sorted([("F1", 1.5), ("F2", None), ("F1", 2.0)], key=str)
     out = str(tmp_path / "bronze")
-    lake.write_layer(tables["Train"], out)
-    assert spark.read.parquet(out).count() == 3
+    assert lake.ingest_csv_folder(spark, str(src), out) == {"Train": out + "/Train"}
+    rows = sorted(map(tuple, spark.read.parquet(out + "/Train").collect()), key=str)
+    assert rows == sorted([("F1", 1.5), ("F2", None), ("F1", 2.0)], key=str)
     notes = lake.ingest_text_files(spark, str(src)).collect()
     assert [(r["name"], bytes(r["content"])) for r in notes] == [("readme.txt", b"notes, with a comma")]

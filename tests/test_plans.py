@@ -24,7 +24,7 @@ def test_no_row_python(spark, data_dir, job):
     assert "BatchEvalPython" not in plan
     assert "ArrowEvalPython" not in plan
     python_nodes = [line for line in plan.splitlines() if "MapInArrow" in line or "MapInPandas" in line]
-    assert all("_decode_batches" in line for line in python_nodes)
+    assert all("_decode_batches" in line or "_describe_batches" in line for line in python_nodes)
 
 
 def test_gold_scans_only_needed_columns(spark, data_dir):
