@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldcredit.functions.scoring import nan_to_null
+from fieldcredit.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType,
                  T.ByteType, T.DecimalType)
@@ -88,12 +89,15 @@ def median_values(df: DataFrame, cols: Sequence[str], approximate: bool = False,
                   accuracy: int = 10000) -> DataFrame:
     """One row: each column's median over its non-null values.
 
-    Exact medians interpolate between the middle values; the approximate form
-    is a sketch whose rank error is at most 1/accuracy of the count.
+    Exact medians interpolate between the middle values and read ``df``, a stored
+    table, several times; the approximate form is a sketch whose rank error is at
+    most 1/accuracy of the count.
     """
     if approximate:
         return df.agg(*[F.percentile_approx(c, 0.5, accuracy).cast("double").alias(c) for c in cols])
-    return df.agg(*[F.median(c).alias(c) for c in cols])
+    medians = exact_quantiles(df, cols, [0.5])
+    return df.sparkSession.createDataFrame([[medians.get((None, c), [None])[0] for c in cols]],
+                                           ", ".join(f"`{c}` double" for c in cols))
 
 
 def impute_mean(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -108,10 +108,10 @@ def per_class_report(df: DataFrame, actual: str = "actual", predicted: str = "pr
 
 
 def weighted_metrics(df: DataFrame, actual: str = "actual", predicted: str = "predicted",
-                     by: str | None = None, digits: int | None = 4) -> DataFrame:
+                     by: str | None = None, digits: int | None = 4, weight: str | None = None) -> DataFrame:
     """Support-weighted precision, recall, f1 and accuracy (per group when ``by`` is given)."""
     keys = [by] if by else []
-    per = _per_class(df, actual, predicted, by)
+    per = _per_class(df, actual, predicted, by, weight)
     agg = per.groupBy(*keys).agg(
         F.sum("support").alias("pairs"), F.sum("tp").alias("_correct"),
         F.sum(F.col("precision") * F.col("support")).alias("_wp"),
@@ -138,12 +138,13 @@ def accuracy(df: DataFrame, actual: str = "actual", predicted: str = "predicted"
 
 
 def _curve(df: DataFrame, score: str, positive: str | None, actual: str, is_positive: str | None,
-           buckets: int) -> DataFrame:
+           buckets: int, weight: str | None) -> DataFrame:
     """Per distinct score: positives at it (_pt), cumulative tp and fp from the top, and P."""
     pos = F.col(is_positive) if is_positive else (F.col(actual) == F.lit(positive))
     per = (df.where(F.col(score).isNotNull())
            .groupBy(F.col(score).alias("threshold"))
-           .agg(F.count_if(pos).alias("_pt"), F.count_if(~pos).alias("_nt")))
+           .agg(*(F.coalesce(F.sum(F.when(x, _pairs(weight))), F.lit(0)).cast("bigint").alias(name)
+                  for name, x in (("_pt", pos), ("_nt", ~pos)))))
     # Every later step reads this per-score table; checkpointing it (in the
     # cluster's checkpoint folder) computes the input pairs once.
     shared_root(df.sparkSession)
@@ -167,13 +168,13 @@ def _curve(df: DataFrame, score: str, positive: str | None, actual: str, is_posi
 
 
 def pr_curve(df: DataFrame, score: str, positive: str | None = None, actual: str = "actual",
-             is_positive: str | None = None, buckets: int = CURVE_BUCKETS) -> DataFrame:
+             is_positive: str | None = None, buckets: int = CURVE_BUCKETS, weight: str | None = None) -> DataFrame:
     """Precision and recall at every distinct score (predicting positive when score >= t), plus the end point.
 
     Scores are first reduced to distinct values; running sums from the top
     are split by score-range buckets so no single task orders every value.
     """
-    cum = _curve(df, score, positive, actual, is_positive, buckets)
+    cum = _curve(df, score, positive, actual, is_positive, buckets, weight)
     curve = cum.select(
         "threshold", F.col("tp").cast("bigint").alias("tp"), F.col("fp").cast("bigint").alias("fp"),
         (F.col("tp") / (F.col("tp") + F.col("fp"))).cast("double").alias("precision"),
@@ -184,13 +185,14 @@ def pr_curve(df: DataFrame, score: str, positive: str | None = None, actual: str
 
 
 def average_precision(df: DataFrame, score: str, positive: str | None = None, actual: str = "actual",
-                      is_positive: str | None = None, buckets: int = CURVE_BUCKETS) -> DataFrame:
+                      is_positive: str | None = None, buckets: int = CURVE_BUCKETS,
+                      weight: str | None = None) -> DataFrame:
     """Step-wise average precision: sum over thresholds of (positives at t / P) * precision(t).
 
     This equals the sum of (recall - previous recall) * precision in
     descending threshold order, without needing an ordered pass.
     """
-    cum = _curve(df, score, positive, actual, is_positive, buckets)
+    cum = _curve(df, score, positive, actual, is_positive, buckets, weight)
     s = cum.agg(F.sum(F.col("_pt") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_s"),
                 F.max("_positives").alias("positives"), F.max("_pairs").alias("pairs"))
     return s.select(

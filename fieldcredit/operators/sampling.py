@@ -12,6 +12,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -239,8 +240,11 @@ def smote(df: DataFrame, cols: Sequence[str], label: str = "loan_status", k: int
     x is drawn uniformly from the class (with replacement), y uniformly from
     x's k nearest other rows of the same class and u uniformly from [0, 1).
     Original rows are kept (synthetic false).  A class with k rows or fewer
-    is an error.
+    is an error, and so is a row without a label or one of the values.
     """
+    incomplete = df.where(reduce(Column.__or__, (F.col(c).isNull() for c in (label, *cols)))).count()
+    if incomplete:
+        raise ValueError(f"SMOTE needs complete rows; {incomplete} lack a label or a value")
     sizes = class_sizes(df, label)
     small = {c: n for c, n in sizes.items() if n <= k}
     if small:

@@ -2,8 +2,8 @@
 
 Every statistic is an aggregate: per-group results are small (one row per
 column, bin or status) and are joined back as broadcast rows where needed.
-Exact quantiles use Spark's exact ``percentile``; the ``approximate`` forms
-use a quantile sketch for inputs too large for exact order statistics.
+Exact quantiles read a stored table several times; the ``approximate`` forms
+use a quantile sketch in a single pass.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldcredit.functions.scoring import nan_to_null
+from fieldcredit.operators.quantiles import exact_quantiles
+
+QUARTILES = (0.25, 0.5, 0.75)
 
 # Relative rank accuracy of approximate quantiles (rank error <= n / accuracy).
 APPROX_ACCURACY = 10000
@@ -38,9 +41,10 @@ def value_counts(df: DataFrame, col: str, normalize: bool = False) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str], approximate: bool = False) -> DataFrame:
     """count, mean, std (sample), min, q25, q50, q75, max per column over non-null values."""
     aggs = []
+    exact = {} if approximate else exact_quantiles(df, cols, QUARTILES)
     for c in cols:
-        q = (F.percentile_approx(c, [0.25, 0.5, 0.75], APPROX_ACCURACY) if approximate
-             else F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
+        q = (F.percentile_approx(c, list(QUARTILES), APPROX_ACCURACY) if approximate
+             else F.first(F.array(*[F.lit(x).cast("double") for x in exact.get((None, c)) or [None] * 3])))
         aggs += [F.count(c).alias(f"{c}__n"), F.avg(c).alias(f"{c}__mean"),
                  F.stddev_samp(c).alias(f"{c}__std"), F.min(c).alias(f"{c}__min"),
                  q.alias(f"{c}__q"), F.max(c).alias(f"{c}__max")]
@@ -164,11 +168,12 @@ def box_stats(df: DataFrame, col: str, by: str | None = None, overall: str = "AL
     """Quartiles, 1.5 IQR whiskers and outlier counts per group and overall."""
     groups = F.array(F.col(by), F.lit(overall)) if by else F.array(F.lit(overall))
     rows = df.select(F.explode(groups).alias("group_name"), F.col(col).alias("x"))
-    quart = rows.groupBy("group_name").agg(
-        F.count("x").alias("n"),
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-    ).select("group_name", "n", F.get("q", 0).alias("q1"), F.get("q", 1).alias("median"),
-             F.get("q", 2).alias("q3"))
+    quartiles = {overall: exact_quantiles(df, [col], QUARTILES).get((None, col))}
+    if by:
+        quartiles |= {group: q for (group, _), q in exact_quantiles(df, [col], QUARTILES, by).items()}
+    known = df.sparkSession.createDataFrame([(group, *(q or [None] * 3)) for group, q in quartiles.items()],
+                                            "group_name string, q1 double, median double, q3 double")
+    quart = rows.groupBy("group_name").agg(F.count("x").alias("n")).join(F.broadcast(known), "group_name")
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")

@@ -11,7 +11,7 @@ from fieldcredit.functions.rules import (ACIDITY_RULE, ADVICE_TYPE, NITROGEN_RUL
                                          advisory_summary, is_risk)
 from fieldcredit.operators import clean, stats
 from fieldcredit.plans import layers
-from fieldcredit.plans.lake_jobs import gold_rows, silver_rows
+from fieldcredit.plans.lake_jobs import build_gold_job, gold_rows, silver_rows
 from fieldcredit.sources.landed import Landed
 
 # Numeric gold columns, in gold order.
@@ -129,7 +129,7 @@ def score_by_ph_bin_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_gold_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.describe(gold_rows(spark, folder), GOLD_NUMERIC)
+    return stats.describe(build_gold_job(spark, folder), GOLD_NUMERIC)
 
 
 def approx_describe_gold_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +153,7 @@ def correlation_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def box_stats_by_status_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.box_stats(gold_rows(spark, folder), "credit_score", "loan_status")
+    return stats.box_stats(build_gold_job(spark, folder), "credit_score", "loan_status")
 
 
 def feature_pair_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +181,7 @@ def dataset_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def impute_median_features_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.impute_median(gold_rows(spark, folder), FEATURES).select(*GOLD_COLUMNS)
+    return clean.impute_median(build_gold_job(spark, folder), FEATURES).select(*GOLD_COLUMNS)
 
 
 def approx_median_impute_job(spark: SparkSession, folder: str) -> DataFrame:

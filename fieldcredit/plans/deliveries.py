@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from fieldcredit import GOLD_COLUMNS
 from fieldcredit.functions import scoring
 from fieldcredit.operators import clean
+from fieldcredit.operators.nearest import nearest_places
 from fieldcredit.plans import layers
 from fieldcredit.session import run_folder
 from fieldcredit.sources import lake
-from fieldcredit.sources.climate import latest_climate_mean
+from fieldcredit.sources.climate import FALLBACK_PRECIP, climate_means, latest_climate_mean
 from fieldcredit.sources.landed import Landed
 from fieldcredit.sources.shards import shard_means
 
@@ -92,6 +93,31 @@ def score_from_deliveries_job(spark: SparkSession, folder: str) -> DataFrame:
     return score_deliveries(climate_table(attributes, t.climate_payloads), soil_table(attributes), yields)
 
 
+def local_rain(attributes: DataFrame, payloads: DataFrame, folder: str) -> DataFrame:
+    """Per attributes row the nearest readable payload's rain, blended with the field's own history.
+
+    Payloads that can't be read or have no valid place don't count. Of equally near ones the latest
+    fetched wins, then the larger id. A field without a place gets the usual mean.
+    """
+    measured = climate_means(payloads, keep=("latitude", "longitude")).where("not fallback").select(
+        "latitude", "longitude", F.array(F.unix_micros("fetched_at"), "payload_id").alias("preference"),
+        F.struct("payload_id", "precip_mean").alias("found"))
+    fields = attributes.select("field_id", "latitude", "longitude", scoring.row_mean(
+        clean.columns_containing(attributes, layers.PRECIP_MARK)).alias("history"))
+    near = nearest_places(fields, measured, folder)
+    recent = F.coalesce(F.col("found.precip_mean"), F.lit(FALLBACK_PRECIP))
+    return fields.join(near, ["latitude", "longitude"], "left").select(
+        "field_id", F.col("found.payload_id").alias("payload_id"), "distance_km", recent.alias("recent_precipitation"),
+        scoring.blend_precipitation("history", recent).alias("final_precipitation"))
+
+
+def local_recent_rain_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed field with the recent rain measured nearest to it."""
+    t = Landed(spark, folder)
+    attributes = clean.nan_as_null(clean.normalize_columns(t.field_attributes))
+    return local_rain(attributes, t.climate_payloads, run_folder(spark, "local-rain"))
+
+
 def unscored_fields(yields: DataFrame, attributes: DataFrame, images: DataFrame, gold: DataFrame) -> DataFrame:
     """Every id of the three sources (``field_id``) without a credit score, and what it lacks.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldcredit import GOLD_COLUMNS, TARGET
-from fieldcredit.functions.scoring import array_mean_strict, nan_to_null
+from fieldcredit.functions.scoring import nan_to_null
 from fieldcredit.operators.clean import feature_schema
 from fieldcredit.plans import layers
 from fieldcredit.session import run_folder
@@ -28,7 +28,7 @@ def gold_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_rows(spark: SparkSession, folder: str) -> DataFrame:
     t = Landed(spark, folder)
-    return layers.build_silver(t.field_yields, t.field_attributes, arrays.image_table(t.landing_files))
+    return layers.build_silver_from_means(t.field_yields, t.field_attributes, layers.readable_images(t.landing_files, "pixel_mean"))
 
 
 def build_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,9 +60,8 @@ def climate_precip_means_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def field_pixel_means_job(spark: SparkSession, folder: str) -> DataFrame:
     """Mean pixel and element count of every decodable landed image."""
-    images = arrays.image_table(Landed(spark, folder).landing_files)
-    return images.select("path", "image_id", F.size("data").cast("bigint").alias("n_values"),
-                         array_mean_strict("data").alias("pixel_mean"))
+    images = arrays.decode_images(Landed(spark, folder).landing_files, pixels=False).where(F.col("status") == "ok")
+    return images.select("path", arrays.image_id("path").alias("image_id"), "n_values", "pixel_mean")
 
 
 def status_summary(gold: DataFrame) -> DataFrame:

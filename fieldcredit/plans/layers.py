@@ -47,16 +47,10 @@ def build_bronze(files: DataFrame, yields: DataFrame, attributes: DataFrame, roo
     }
     lake.write_layer(yields, paths["yields"])
     lake.write_layer(attributes, paths["attributes"])
-    decoded = arrays.decode_images(files)
-    decoded = decoded.persist()
-    try:
-        images = decoded.where(F.col("status") == "ok").select(
-            "path", arrays.image_id("path").alias("image_id"), "data", "shape")
-        lake.write_batched(images, paths["images"])
-        skipped = decoded.where(F.col("status") != "ok").select("path", "status")
-        lake.write_layer(skipped, paths["skipped"])
-    finally:
-        decoded.unpersist()
+    # Files are decoded once more for the list of failures, which costs less than caching all pixels.
+    lake.write_batched(arrays.image_table(files), paths["images"])
+    failed = arrays.decode_images(files, pixels=False).where(F.col("status") != "ok").select("path", "status")
+    lake.write_layer(failed, paths["skipped"])
     lake.write_layer(lake.text_notes(files), paths["notes"])
     return paths
 
@@ -154,10 +148,10 @@ def assemble_features(climate: DataFrame, soil: DataFrame, yields: DataFrame) ->
     return climate.join(soil, "field_id").join(yields, "field_id")
 
 
-def readable_images(files: DataFrame) -> DataFrame:
-    """(field_id) of every landed image that can be decoded; no pixels leave the decoder."""
+def readable_images(files: DataFrame, *columns: str) -> DataFrame:
+    """(field_id, *columns) of every landed image that can be decoded; no pixels leave the decoder."""
     decoded = arrays.decode_images(files, pixels=False).where(F.col("status") == "ok")
-    return decoded.select(arrays.image_id("path").alias("field_id"))
+    return decoded.select(arrays.image_id("path").alias("field_id"), *columns)
 
 
 def gold_from_landed(yields: DataFrame, attributes: DataFrame, files: DataFrame,

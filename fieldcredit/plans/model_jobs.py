@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from fieldcredit.functions.rules import advisories, is_risk
 from fieldcredit.operators import clean, metrics, models, sampling
 from fieldcredit.operators.models import Member
 from fieldcredit.plans import training as T
-from fieldcredit.plans.lake_jobs import gold_rows
+from fieldcredit.plans.lake_jobs import build_gold_job, gold_rows
 from fieldcredit.session import run_folder, shared_root
 from fieldcredit.sources import lake, warehouse
 from fieldcredit.sources.landed import Landed
@@ -43,7 +44,7 @@ def _signature(spark: SparkSession, folder: str) -> str:
 
 
 def production_bundle(spark: SparkSession, folder: str):
-    """(Trained, bundle uri) of the production recipe on ``folder``, trained once per session."""
+    """(Trained, bundle uri, run record) of the production recipe on ``folder``, trained and recorded once per session."""
     key = ("production", _signature(spark, folder), spark.sparkContext.applicationId)
     with _LOCK:
         if key in _CACHE:
@@ -52,7 +53,7 @@ def production_bundle(spark: SparkSession, folder: str):
         trained = T.train(gold_rows(spark, folder), T.RECIPES["production"], work)
         uri = f"{shared_root(spark)}/fieldcredit/bundles/production-{key[1]}"
         models.save_bundle(trained.bundle, uri)
-        _CACHE[key] = (trained, uri, work)
+        _CACHE[key] = (trained, uri, _finish(spark, trained, T.RECIPES["production"], work, saved_uri=uri))
         return _CACHE[key]
 
 
@@ -99,7 +100,7 @@ def smote_resample_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def random_oversample_job(spark: SparkSession, folder: str) -> DataFrame:
     """Random oversampling of the training part of the random split, features median-filled."""
-    gold = gold_rows(spark, folder)
+    gold = build_gold_job(spark, folder)
     work = run_folder(spark, "oversample")
     sampling.random_split(gold).write.mode("overwrite").parquet(work + "/split")
     train = spark.read.parquet(work + "/split").where(F.col("part") == "train").drop("part")
@@ -120,9 +121,7 @@ def _finish(spark, trained, recipe, work, run_table=None, run_name=None, saved_u
 
 
 def train_production_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    trained, uri, work = production_bundle(spark, folder)
-    _finish(spark, trained, T.RECIPES["production"], work, saved_uri=uri)
-    return trained.report
+    return production_bundle(spark, folder)[0].report
 
 
 def train_modular_model_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,8 +261,8 @@ def feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_training_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    trained, uri, work = production_bundle(spark, folder)
-    return _finish(spark, trained, T.RECIPES["production"], work, saved_uri=uri)
+    """The record that training has appended to the run table."""
+    return production_bundle(spark, folder)[2]
 
 
 # Scoring.
@@ -300,36 +299,41 @@ def reload_and_score_job(spark: SparkSession, folder: str) -> DataFrame:
                         & (F.col("confidence_before") == F.col("confidence_after"))).alias("same"))
 
 
+def prediction_log(spark: SparkSession) -> str:
+    """The log that all scoring jobs append to."""
+    return f"{shared_root(spark)}/fieldcredit/prediction_log"
+
+
 def append_prediction_log_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the requests and append them to a prediction log, never overwriting it."""
+    """Score the requests and append them to the shared prediction log; returns the appended rows."""
     _, uri, _ = production_bundle(spark, folder)
     scored = score_requests(uri, Landed(spark, folder).score_requests)
-    log = run_folder(spark, "log") + "/prediction_log"
-    rows = prediction_rows(scored)
-    append_predictions(rows, log)
-    return spark.read.parquet(log)
+    return spark.read.parquet(append_predictions(prediction_rows(scored), prediction_log(spark), uuid.uuid4().hex))
 
 
 # Evaluation of the logged predictions against gold.
 
 def logged_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned log row (verdict and field known) paired with each gold row of its field."""
-    t = Landed(spark, folder)
-    log = clean_log(t.prediction_log).where(F.col("verdict").isNotNull() & F.col("field_id").isNotNull())
     gold = gold_rows(spark, folder).select("field_id", F.col(TARGET).alias("actual"))
-    return log.join(gold, "field_id").withColumn("predicted", F.col("verdict"))
+    return known_verdicts(spark, folder).join(gold, "field_id")
+
+
+def known_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned log rows whose verdict and field are known, the verdict as ``predicted``."""
+    log = clean_log(Landed(spark, folder).prediction_log).where(F.col("verdict").isNotNull() & F.col("field_id").isNotNull())
+    return log.withColumn("predicted", F.col("verdict"))
 
 
-def counted_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """How many pairs of logged_pairs have each (actual, predicted): a small table, computed once.
+def counted_pairs(spark: SparkSession, folder: str, log: DataFrame | None = None, keys: tuple = ()) -> DataFrame:
+    """How many pairs of logged_pairs have each (actual, predicted, *keys), computed once.
 
     Log and gold are counted per field before they meet, so a field scored over and over is a few rows.
     """
-    log = clean_log(Landed(spark, folder).prediction_log).where(
-        F.col("verdict").isNotNull() & F.col("field_id").isNotNull())
-    log = log.groupBy("field_id", F.col("verdict").alias("predicted")).agg(F.count("*").alias("logged"))
+    log = known_verdicts(spark, folder) if log is None else log
+    log = log.groupBy("field_id", "predicted", *keys).agg(F.count("*").alias("logged"))
     gold = gold_rows(spark, folder).groupBy("field_id", F.col(TARGET).alias("actual")).agg(F.count("*").alias("scored"))
-    counts = log.join(gold, "field_id").groupBy("actual", "predicted").agg(
+    counts = log.join(gold, "field_id").groupBy("actual", "predicted", *keys).agg(
         F.sum(F.col("logged") * F.col("scored")).alias("pairs"))
     path = run_folder(spark, "pairs") + "/counts"
     counts.write.parquet(path)
@@ -349,29 +353,33 @@ def classification_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weighted_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = logged_pairs(spark, folder).select("request_id", "actual", "predicted")
+    """Weighted metrics over all logged predictions and per channel of the requests they answer."""
+    log = known_verdicts(spark, folder).select("field_id", "predicted", "request_id")
     req = Landed(spark, folder).score_requests.select("request_id", "channel").dropDuplicates(["request_id"])
     # Log rows without a request id (a large share) skip the join instead of
     # all hashing to one partition as null keys.
-    unmatched = pairs.where(F.col("request_id").isNull()).withColumn("channel", F.lit(None).cast("string"))
-    matched = pairs.where(F.col("request_id").isNotNull()).join(req, "request_id", "left")
-    tagged = unmatched.unionByName(matched).select(
-        "actual", "predicted", F.explode(F.array_compact(F.array(F.lit("ALL"), F.col("channel")))).alias("group_name"))
-    return metrics.weighted_metrics(tagged, by="group_name", digits=4)
+    unmatched = log.where(F.col("request_id").isNull()).withColumn("channel", F.lit(None).cast("string"))
+    matched = log.where(F.col("request_id").isNotNull()).join(req, "request_id", "left")
+    pairs = counted_pairs(spark, folder, unmatched.unionByName(matched), ("channel",))
+    tagged = pairs.select("actual", "predicted", "pairs", F.explode(
+        F.array_compact(F.array(F.lit("ALL"), F.col("channel")))).alias("group_name"))
+    return metrics.weighted_metrics(tagged, by="group_name", digits=4, weight="pairs")
 
 
 def _risk_pairs(spark, folder):
-    pairs = logged_pairs(spark, folder).where(F.col("confidence_pct").isNotNull())
+    """Counted pairs with the risk that each logged confidence states."""
+    log = known_verdicts(spark, folder).where(F.col("confidence_pct").isNotNull())
     p = F.col("confidence_pct") / 100
-    return pairs.withColumn("risk", F.when(F.col("predicted") == "HIGH_RISK", p).otherwise(1 - p))
+    return counted_pairs(spark, folder, log, ("confidence_pct",)).withColumn(
+        "risk", F.when(F.col("predicted") == "HIGH_RISK", p).otherwise(1 - p))
 
 
 def pr_curve_job(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.pr_curve(_risk_pairs(spark, folder), "risk", "HIGH_RISK")
+    return metrics.pr_curve(_risk_pairs(spark, folder), "risk", "HIGH_RISK", weight="pairs")
 
 
 def average_precision_job(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.average_precision(_risk_pairs(spark, folder), "risk", "HIGH_RISK")
+    return metrics.average_precision(_risk_pairs(spark, folder), "risk", "HIGH_RISK", weight="pairs")
 
 
 def prediction_audit_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from fieldcredit import FEATURES
 from fieldcredit.functions.rules import APPROVED_VERDICTS, extract_audit, extract_feedback, grade
 from fieldcredit.operators.clean import align_features, missing_keys
+from fieldcredit.operators.drift import drift
+from fieldcredit.plans.lake_jobs import build_gold_job
+from fieldcredit.session import run_folder
 from fieldcredit.sources.landed import Landed
 from fieldcredit.sources.logs import cell_columns, clean_log, read_ragged
 
@@ -149,6 +152,13 @@ def monthly_drift(log: DataFrame) -> DataFrame:
 
 # Jobs of (spark, data folder).
 
+def feature_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC month and model feature: how far the logged inputs have moved from the gold table."""
+    month = F.date_format(F.to_utc_timestamp("timestamp", F.current_timezone()), "yyyy-MM")
+    log = Landed(spark, folder).prediction_log.select(month.alias("month"), *FEATURES)
+    return drift(log, build_gold_job(spark, folder), FEATURES, "month", run_folder(spark, "drift"))
+
+
 def score_drift_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_drift(Landed(spark, folder).prediction_log)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcredit.operators import models
-from fieldcredit.plans.model_jobs import production_bundle
+from fieldcredit.plans.model_jobs import prediction_log, production_bundle
 from fieldcredit.session import run_folder
 from fieldcredit.streaming import jobs as S
 
@@ -15,7 +15,7 @@ def score_request_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     bundle = models.load_bundle(uri)
     work = run_folder(spark, "score-stream")
     requests = S.table_stream(spark, f"{folder.rstrip('/')}/score_requests.parquet")
-    S.score_stream(bundle, requests, work + "/scored", work + "/log", work + "/checkpoint")
+    S.score_stream(bundle, requests, work + "/scored", prediction_log(spark), work + "/checkpoint", work.rsplit("/", 1)[1])
     return S.read_batches(spark, work + "/scored", [
         "request_id", "received_at", "field_id", "final_precipitation", "ph_level", "nitrogen_content",
         "organic_matter", "predicted_class", "predicted_label", "confidence_score", "all_probabilities",

@@ -34,6 +34,7 @@ DECODED_SCHEMA = T.StructType([
     T.StructField("data", T.ArrayType(T.DoubleType())),
     T.StructField("n_values", T.LongType()),
     T.StructField("nan_values", T.LongType()),
+    T.StructField("pixel_mean", T.DoubleType()),
 ])
 
 _ARROW_SCHEMA = pa.schema([
@@ -44,6 +45,7 @@ _ARROW_SCHEMA = pa.schema([
     ("data", pa.list_(pa.float64())),
     ("n_values", pa.int64()),
     ("nan_values", pa.int64()),
+    ("pixel_mean", pa.float64()),
 ])
 
 
@@ -65,12 +67,20 @@ def decode_npy(content: bytes | None):
     return arr.dtype.name, [int(d) for d in arr.shape], flat
 
 
+def mean_pixel(flat: np.ndarray) -> float | None:
+    """Mean of all values, added up in order; None if one is NaN, 0 if there are none."""
+    if not flat.size:
+        return 0.0
+    total = float(np.cumsum(flat)[-1])
+    return None if np.isnan(total) and np.isnan(flat).any() else total / flat.size
+
+
 def _decode_batches(batches):
     for rb in batches:
         paths = rb.column(rb.schema.get_field_index("path")).to_pylist()
         lengths = rb.column(rb.schema.get_field_index("length")).to_pylist()
         contents = rb.column(rb.schema.get_field_index("content")).to_pylist()
-        statuses, dtypes, shapes, n_values, nan_values = [], [], [], [], []
+        statuses, dtypes, shapes, n_values, nan_values, means = [], [], [], [], [], []
         offsets, chunks, list_null = [0], [], []
         for path, length, content in zip(paths, lengths, contents):
             decoded = decode_npy(content) if path.endswith(".npy") else None
@@ -83,6 +93,7 @@ def _decode_batches(batches):
                 shapes.append(None)
                 n_values.append(None)
                 nan_values.append(None)
+                means.append(None)
                 list_null.append(True)
                 offsets.append(offsets[-1])
                 continue
@@ -92,6 +103,7 @@ def _decode_batches(batches):
             shapes.append(shape)
             n_values.append(int(flat.size))
             nan_values.append(int(np.isnan(flat).sum()))
+            means.append(mean_pixel(flat))
             list_null.append(False)
             chunks.append(flat)
             offsets.append(offsets[-1] + int(flat.size))
@@ -108,6 +120,7 @@ def _decode_batches(batches):
                 data,
                 pa.array(n_values, type=pa.int64()),
                 pa.array(nan_values, type=pa.int64()),
+                pa.array(means, type=pa.float64()),
             ],
             schema=_ARROW_SCHEMA,
         )
@@ -140,7 +153,7 @@ def decode_files(files: DataFrame, pixels: bool = True) -> DataFrame:
     """Decode every '.npy' row of a landed-file listing; other rows are 'skipped'.
 
     Returns path, status ('ok', 'empty', 'corrupt' or 'skipped'), dtype,
-    shape, data (row-major doubles, NaN as null), n_values and nan_values.
+    shape, data (row-major doubles, NaN as null), n_values, nan_values and pixel_mean.
     Only the three columns the decoder needs are shipped to Python, and without
     ``pixels`` no ``data`` comes back.
     """

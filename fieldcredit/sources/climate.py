@@ -17,8 +17,8 @@ def _payload_schema(parameter: str) -> str:
 
 
 def climate_means(payloads: DataFrame, parameter: str = PRECIP_PARAMETER,
-                  fallback: float = FALLBACK_PRECIP, body: str = "body") -> DataFrame:
-    """One row per payload: payload_id, fetched_at, days, precip_mean, fallback.
+                  fallback: float = FALLBACK_PRECIP, body: str = "body", keep: tuple = ()) -> DataFrame:
+    """One row per payload: payload_id, fetched_at, days, precip_mean, fallback, and the columns in ``keep``.
 
     Malformed JSON, a null body, a missing parameter object or one without
     numeric values all give the fallback mean, 0 days and fallback = true.
@@ -36,6 +36,7 @@ def climate_means(payloads: DataFrame, parameter: str = PRECIP_PARAMETER,
         F.when(ok, n).otherwise(F.lit(0)).cast("bigint").alias("days"),
         F.when(ok, total / n).otherwise(F.lit(fallback)).alias("precip_mean"),
         (~ok).alias("fallback"),
+        *keep,
     )
 
 

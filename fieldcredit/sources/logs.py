@@ -108,9 +108,14 @@ def prediction_rows(scored: DataFrame, env: str = "production") -> DataFrame:
     )
 
 
-def append_predictions(rows: DataFrame, path: str) -> None:
-    """Append log rows; existing rows are never rewritten."""
-    rows.write.mode("append").parquet(path)
+def append_predictions(rows: DataFrame, path: str, batch: str) -> str:
+    """Append log rows as one batch of the log at ``path``; returns where the batch lies.
+
+    Other batches are never rewritten. The same batch written again, as after a restart, replaces itself.
+    """
+    place = f"{path}/batch={batch}"
+    rows.write.mode("overwrite").parquet(place)
+    return place
 
 
 def export_csv(df: DataFrame, path: str) -> None:

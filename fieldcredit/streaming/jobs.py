@@ -15,7 +15,7 @@ from fieldcredit import FEATURES
 from fieldcredit.functions.rules import ADVICE_TYPE, advisories, clean_status, parse_confidence
 from fieldcredit.operators import clean, models
 from fieldcredit.sources import arrays
-from fieldcredit.sources.logs import prediction_rows
+from fieldcredit.sources.logs import append_predictions, prediction_rows
 
 
 def table_stream(spark: SparkSession, path: str, max_bytes: int = 1 << 30) -> DataFrame:
@@ -51,12 +51,12 @@ def _run(writer, checkpoint: str):
     return query
 
 
-def score_stream(bundle: PipelineModel, requests: DataFrame, sink: str, log: str, checkpoint: str):
+def score_stream(bundle: PipelineModel, requests: DataFrame, sink: str, log: str, checkpoint: str, name: str = "stream"):
     """Score requests as they arrive, attach advice to risky ones and log them.
 
     Writes each micro-batch to ``sink`` (scored rows with advice) and appends
-    its log rows to ``log``; both are keyed by batch id, so a replayed batch
-    overwrites itself.  Late rows are scored like any other.
+    its log rows to ``log``; both are keyed by batch id, in the log beside the
+    stream's ``name``, so a replayed batch overwrites itself.  Late rows are scored like any other.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +66,7 @@ def score_stream(bundle: PipelineModel, requests: DataFrame, sink: str, log: str
             F.array().cast(ADVICE_TYPE))).persist()
         try:
             scored.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-            prediction_rows(scored).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+            append_predictions(prediction_rows(scored), log, f"{name}-{batch_id}")
         finally:
             scored.unpersist()
 

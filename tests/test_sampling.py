@@ -130,3 +130,9 @@ def test_smote_keeps_rows_with_a_negative_zero(spark):
     rows = [(-0.0, float(k), "small") for k in range(6)] + [(1.0, float(k), "large") for k in range(20)]
     grown = sampling.smote(spark.createDataFrame(rows, "x double, y double, label string"), ["x", "y"], "label", k=1)
     assert {r["label"]: r["count"] for r in grown.groupBy("label").count().collect()} == {"small": 20, "large": 20}
+
+
+def test_smote_rejects_incomplete_rows(spark):
+    rows = spark.createDataFrame([(1.0, "a"), (2.0, "a"), (None, "b"), (3.0, "b"), (4.0, "b")], "x double, loan_status string")
+    with pytest.raises(ValueError, match="1 lack"):
+        sampling.smote(rows, ["x"])
