@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from .shared_files import kept
 from .texts import mixed
 
-LETTERS = r"([A-Za-zÀ-ÿ]+)"
+LETTERS = "[A-Za-zÀ-ÿ]"
 MIN_LETTERS, MIN_COUNT = 7, 2
 #: How much more frequent a form is than its variant.
 RATIO = 10
@@ -38,7 +38,7 @@ WEIGHTS = (31, 17, 7, 5)
 def spelled(texts: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
     """``texts`` with ``word`` for ``text``: a row per run of letters, A to Z in lower case; shorter runs have none."""
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    runs = F.filter(F.regexp_extract_all(lower, F.lit(LETTERS), F.lit(1)), lambda word: F.length(word) >= min_letters)
+    runs = F.regexp_extract_all(lower, F.lit(f"{LETTERS}{{{min_letters},}}"), F.lit(0))
     return texts.select(*(c for c in texts.columns if c not in ("text", "word")), F.explode(runs).alias("word"))
 
 
@@ -129,36 +129,32 @@ def _lengthened(edges: DataFrame, words: DataFrame, depth: int, next_depth: int)
     return edges.where(F.col("words") < SEARCHED).select(*longer.columns).union(longer)
 
 
-def _ends(rest: Column) -> Column:
-    """Whether some word below the edge may go on as ``rest``."""
+def _ending(rest: Column) -> Column:
+    """The bit that an edge's ``endings`` has if a word below it may go on as ``rest``."""
     letters = [F.ascii(F.substring(rest, k, 1)) * w for k, w in enumerate(WEIGHTS[:3], 1)]
     number = (reduce(Column.__add__, letters) + F.length(rest) * WEIGHTS[3]) % 64
-    return F.getbit("endings", number.cast("int")) == 1
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
 
 
 def _step(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    """The states at the next level, and words to compare (``other``) where a state has found some."""
+    """The states at the next level, and rows with words to compare (``low``, ``high``) where few are left."""
     rest, label = F.col("rest"), F.col("label")
-    own, letter, behind = F.left(rest, F.lit(1)), F.left(label, F.lit(1)), F.substring(label, 2, 1 << 30)
+    own, letter, behind = F.col("own"), F.left(label, F.lit(1)), F.substring(label, 2, 1 << 30)
     without = lambda n: F.substring(rest, n + 1, F.lit(1 << 30))
-    same, searched = letter == own, F.col("words") >= SEARCHED
-    nothing = F.lit(None).cast("long")
-    state = lambda rest, edits: F.struct(F.col("child").alias("node"), rest.alias("rest"), F.lit(edits).alias("edits"), nothing.alias("other"))
-    found = lambda column: F.struct(nothing.alias("node"), F.lit("").alias("rest"), F.lit(1).alias("edits"), F.col(column).alias("other"))
-    none = F.array().cast("array<struct<node:long,rest:string,edits:int,other:long>>")
-    compared = F.array(found("low"), found("high"))
-    after = without(F.length(label))
-    replaced = (rest != "") & (letter > own) & without(F.lit(1)).startswith(behind) & _ends(after)
-    inserted = rest.startswith(behind) & _ends(without(F.length(behind)))
-    following = (
-        F.when(F.col("edits") == 1, F.when(~same | ~rest.startswith(label) | ~_ends(after), none)
-               .when((own == "") | ~searched, compared).otherwise(F.array(state(after, 1))))
-        .when(same, F.when(searched, F.array(state(after, 0))).when(F.col("words") > 1, compared).otherwise(none))
-        .when((letter == "") | ~(replaced | inserted), none)
-        .when(~searched, compared)
-        .otherwise(F.array_compact(F.array(F.when(replaced, state(after, 1)), F.when(inserted, state(without(F.length(behind)), 1))))))
-    met = frontier.join(edges, "node").select("id", following.alias("following"))
-    return met.select("id", F.inline("following")).where("other is null or other <> id")
+    states = frontier.withColumns({"own": F.left(rest, F.lit(1)), "with_own": _ending(rest), "without_own": _ending(without(F.lit(1)))})
+    goes_on = lambda ending: F.col("endings").bitwiseAND(F.col(ending)) != 0
+    followed = (letter == own) & F.when(F.col("edits") == 1, goes_on("without_own") & rest.startswith(label)).otherwise(F.col("words") > 1)
+    may_differ = (F.col("edits") == 0) & (letter != own) & (letter != "")
+    replaced = may_differ & (letter > own) & (own != "") & goes_on("without_own") & without(F.lit(1)).startswith(behind)
+    inserted = may_differ & goes_on("with_own") & rest.startswith(behind)
+    met = states.join(edges, "node").where(followed | replaced | inserted)
+    searched = F.col("words") >= SEARCHED
+    ways = F.when(searched & replaced & inserted, F.array(F.lit(0), F.lit(1))).when(searched & inserted, F.array(F.lit(1))).otherwise(F.array(F.lit(0)))
+    compared = lambda column: F.when(~searched, F.col(column))
+    return met.select(
+        "id", F.when(searched, F.col("child")).alias("node"), "rest", "label", F.when(letter == own, F.col("edits")).otherwise(1).alias("edits"),
+        compared("low").alias("low"), compared("high").alias("high"), F.explode(ways).alias("kept")).select(
+        "id", "node", F.when(F.col("node").isNotNull(), without(F.length(label) - F.col("kept"))).alias("rest"), "edits", "low", "high")
 
 
 def near_words(words: DataFrame, folder: str) -> DataFrame:
@@ -185,9 +181,11 @@ def near_words(words: DataFrame, folder: str) -> DataFrame:
         if next_depth and next_depth > depth + 1:
             here = _lengthened(here, words, depth, next_depth)
         reached = kept(_step(frontier, here), f"{folder}/level-{depth}")
-        found.append(reached.where("other is not null").select("id", "other"))
-        frontier = reached.where("other is null").drop("other")
-    pairs = reduce(DataFrame.union, found).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        few = reached.where("node is null")
+        found += [few.select("id", "low"), few.where("high <> low").select("id", "high")]
+        frontier = reached.where("node is not null").select("id", "node", "rest", "edits")
+    pairs = reduce(DataFrame.union, found).toDF("id", "other").where("id <> other").select(
+        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     spelled = lambda name: words.select(F.col("id").alias(name), F.col("word").alias(f"{name}_word"))
     met = pairs.join(spelled("a"), "a").join(spelled("b"), "b")
     return met.where(F.levenshtein("a_word", "b_word", 1) == 1).select("a", "b")
