@@ -136,7 +136,10 @@ def fit_field(x: np.ndarray, lines: np.ndarray, good: np.ndarray) -> tuple:
 
 
 def fit_line_quality(texts: pa.Array, y: np.ndarray) -> tuple | None:
-    """The field and the calibration of document scores, each from its own part of the sample."""
+    """The field and the calibration of document scores, each from its own part of the sample.
+
+    None if the field's part has no words to learn from.
+    """
     parts, at, base = [], 0, 0
     for _, _, data, bounds in blocks(texts):
         x, size, lines = line_features(data, bounds)
@@ -148,6 +151,8 @@ def fit_line_quality(texts: pa.Array, y: np.ndarray) -> tuple | None:
     lines = np.append(first, base)
     fitted = np.arange(len(y)) % 4 < 3
     chosen = np.repeat(fitted, np.diff(lines))
+    if not chosen.any():
+        return None
     field = fit_field(x[chosen], np.append(0, np.cumsum(np.diff(lines)[fitted])), y[fitted])
     share = _good_share(field, x, size, lines)
     return field, fit_isotonic(share[~fitted], y[~fitted])

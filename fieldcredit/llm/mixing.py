@@ -20,9 +20,6 @@ MAX_COPIES = 3
 SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Columns that ``with_copies`` adds.
-ADDED = ("mix_size", "mix_source_size", "mix_target", "mix_copies")
-
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_copies: int) -> DataFrame:
     """(source, mix_source_size, mix_target) from one row (source, mix_source_size) per source.
@@ -50,11 +47,11 @@ def with_copies(documents: DataFrame, size: F.Column | str, folder: str, weights
     """``documents`` with ``mix_size``, its source's size and target, and ``mix_copies``, how often to take it.
 
     ``size`` is the expression of a document's size; null counts as 0. Null sources form one
-    source. Repeated rows are taken independently. All other columns stay; columns that have
-    the name of an added one are replaced. The rows are range-partitioned and written once to
+    source. Repeated rows are taken independently. All other columns stay, but for those whose
+    names begin with ``mix_``. The rows are range-partitioned and written once to
     ``folder``, so that no source, however large, is ever in one task, and the order is fixed.
     """
-    own = [c for c in documents.columns if c not in ADDED and c != "mix_order"]
+    own = [c for c in documents.columns if not c.startswith("mix_")]
     sized = documents.withColumn("mix_size", F.coalesce(F.col(size) if isinstance(size, str) else size, F.lit(0)).cast("long"))
     order = [F.col("source").asc_nulls_last(), F.col("mix_size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
     placed = kept(
@@ -64,25 +61,34 @@ def with_copies(documents: DataFrame, size: F.Column | str, folder: str, weights
     # the upper bits of the order are the partition; a source fills whole partitions but for its first and last
     part = F.shiftright("mix_order", 33)
     chunks = placed.groupBy("source", part.alias("part")).agg(
-        F.min("mix_order").alias("first"), F.count("*").alias("n"), F.sum("mix_size").alias("words"))
+        F.min("mix_order").alias("mix_first"), F.count("*").alias("n"), F.sum("mix_size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    chunks = chunks.withColumn("mix_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     targets = source_targets(chunks.groupBy("source").agg(F.sum("words").alias("mix_source_size")), weights, max_copies)
     chunks = kept(chunks.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).select(
-        F.col("source").alias("s"), F.col("part").alias("p"), "first", "before", "mix_source_size", "mix_target"), f"{folder}/chunks")
+        F.col("source").alias("mix_source"), F.col("part").alias("mix_part"), "mix_first", "mix_before", "mix_source_size", "mix_target"),
+        f"{folder}/chunks")
 
-    rank = F.col("before") + F.col("mix_order") - F.col("first")
+    rank = F.col("mix_before") + F.col("mix_order") - F.col("mix_first")
     expected = F.when(F.col("mix_source_size") > 0, F.col("mix_target") / F.col("mix_source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
     passed = lambda k: F.floor(k * expected + offset)
-    joined = placed.join(chunks, (part == F.col("p")) & F.col("source").eqNullSafe(F.col("s")))
+    joined = placed.join(chunks, (part == F.col("mix_part")) & F.col("source").eqNullSafe(F.col("mix_source")))
     return joined.select(*own, "mix_size", "mix_source_size", "mix_target", (passed(rank + 1) - passed(rank)).alias("mix_copies"))
 
 
 def mix(documents: DataFrame, folder: str, **settings) -> DataFrame:
-    """The mixed corpus: each document as many times as the mix takes it, with its own columns."""
-    taken = with_copies(documents, F.regexp_count("text", F.lit(WORD)), folder, **settings).where("mix_copies > 0")
-    return taken.withColumn("mix_copies", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*documents.columns)
+    """The mixed corpus: each document as many times as the mix takes it, with its own columns.
+
+    Null and empty texts have no words, but are taken like other documents. Only numbers, sources and
+    sizes are put in order; the texts meet their copies in a join that doesn't sort them.
+    """
+    rows = kept(documents.select(F.struct(*documents.columns).alias("document"), F.monotonically_increasing_id().alias("number")), f"{folder}/rows")
+    sizes = kept(rows.select("number", "document.doc_id", "document.source", F.regexp_count("document.text", F.lit(WORD)).alias("words")),
+                 f"{folder}/sizes")
+    copies = with_copies(sizes, "words", folder, **settings).where("mix_copies > 0").select("number", "mix_copies")
+    taken = rows.join(copies.hint("shuffle_hash"), "number")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select("document.*")
 
 
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:

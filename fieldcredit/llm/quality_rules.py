@@ -126,6 +126,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
                 margin = np.zeros(end - first)
                 for items, (a, b) in zip(_ngrams(block), _ranges(block)):
                     total = np.append(0.0, np.cumsum(weights[items], dtype=float))
+                    a, b = np.minimum(a, len(items)), np.minimum(b, len(items))  # short texts may end the block
                     margin += (total[b] - total[a]) / np.maximum(1, b - a)
                 good = sigmoid(slope * margin + intercept)
                 failed = (found["n_words"] < MIN_WORDS) | (

@@ -149,9 +149,10 @@ def scan_secrets(documents: DataFrame, folder: str, false_discoveries: float = F
         "a.step", "a.m").agg(F.sum("b.count").alias("kept"))
     limit = reached.where(F.pow(F.lit(2.0), -F.col("step") / 8) * F.col("m") <= false_discoveries * F.col("kept")).agg(
         F.min("step").alias("limit"))
-    limits = F.broadcast(lengths.crossJoin(limit).select("mean", "limit"))
-    weighted = lambda t: t["p"] * F.col("mean") / (t["end"] - t["start"])
-    random = F.filter("tokens", lambda t: F.coalesce(weighted(t) <= F.pow(F.lit(2.0), -F.col("limit") / 8), F.lit(False)))
+    # one column, named like one that other columns may not clash with anyway
+    limits = F.broadcast(lengths.crossJoin(limit).select(F.struct("mean", "limit").alias("text")))
+    weighted = lambda t: t["p"] * F.col("text.mean") / (t["end"] - t["start"])
+    random = F.filter("tokens", lambda t: F.coalesce(weighted(t) <= F.pow(F.lit(2.0), -F.col("text.limit") / 8), F.lit(False)))
     return found.crossJoin(limits).select(*own, "base", F.array_sort(F.concat("base", _spans(random, "random"))).alias("spans"))
 
 

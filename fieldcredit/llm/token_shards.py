@@ -1,9 +1,9 @@
 """Token shards: each file holds the ids of many documents as a wavelet matrix.
 
 A wavelet matrix stores the ids bit by bit, the highest bit first. Each plane holds one bit of
-every id; after it, ids with a 0 go before those with a 1. With counts of ones before each word
-of a plane, one compressed file answers what id stands at a place, how often an id occurs in a
-range and where it occurs, and gives all ids back.
+every id; after it, ids with a 0 go before those with a 1. With the stored counts of ones before
+every 64th word of a plane, one compressed file answers what id stands at a place, how often an id
+occurs in a range and where it occurs, and gives all ids back.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from .shared_files import create, kept, new_folder, one_file_each, opened
 END_ID = 2
 SHARD_TOKENS = 1 << 23
 CACHED_WORDS = 500_000
-MAGIC = b"WMTX"
+MAGIC = b"WMT2"
+#: Words of a plane, 64 bits each, between two stored counts of ones.
+COUNTED_WORDS = 64
 TAIL = b".,!?;:#$%&*|"
 
 SHARDS = "path string, part long, place long, tokens long"
@@ -36,14 +38,14 @@ SHARDS = "path string, part long, place long, tokens long"
 class WaveletMatrix:
     """Ids as bit planes with rank and select."""
 
-    def __init__(self, size: int, planes: list[tuple[np.ndarray, int]]):
-        self.size, self.planes = size, planes
-        self.ones = [np.append(0, np.cumsum(np.bitwise_count(words), dtype=np.int64)) for words, _ in planes]
+    def __init__(self, size: int, planes: list[tuple[np.ndarray, int]], ones: list[np.ndarray]):
+        """Each plane's words and number of zeros, and the ones before every block of its words."""
+        self.size, self.planes, self.ones = size, planes, ones
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         ids = ids.astype(np.uint16) if len(ids) and ids.max() < 1 << 16 else ids
-        planes = []
+        planes, counts = [], []
         for bit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
             ones = (ids >> bit) & 1 == 1
             packed = np.packbits(ones, bitorder="little")
@@ -51,13 +53,17 @@ class WaveletMatrix:
             words.view(np.uint8)[:len(packed)] = packed
             rest = ids[~ones]
             planes.append((words, len(rest)))
+            blocks = np.add.reduceat(np.bitwise_count(words), np.arange(0, len(words), COUNTED_WORDS), dtype=np.int64)
+            counts.append(np.cumsum(blocks) - blocks)
             ids = np.concatenate([rest, ids[ones]])
-        return cls(len(ids), planes)
+        return cls(len(ids), planes, counts)
 
     def _rank(self, level: int, place: int) -> int:
         """Ones of a plane before a place."""
         word, bit = divmod(place, 64)
-        return int(self.ones[level][word]) + (int(self.planes[level][0][word]) & ((1 << bit) - 1)).bit_count()
+        block, words = word // COUNTED_WORDS, self.planes[level][0]
+        between = int(np.bitwise_count(words[block * COUNTED_WORDS:word]).sum())
+        return int(self.ones[level][block]) + between + (int(words[word]) & ((1 << bit) - 1)).bit_count()
 
     def _down(self, level: int, place: int, one: int) -> int:
         ones = self._rank(level, place)
@@ -93,10 +99,12 @@ class WaveletMatrix:
             words, zeros = self.planes[level]
             one = place >= zeros
             wanted = place - zeros if one else place
-            before = self.ones[level] if one else np.arange(len(words) + 1) * 64 - self.ones[level]
-            word = int(np.searchsorted(before, wanted, "right")) - 1
-            bits = np.unpackbits(words[word:word + 1].view(np.uint8), bitorder="little") == one
-            place = word * 64 + int(np.flatnonzero(bits)[wanted - before[word]])
+            ones = self.ones[level]
+            before = ones if one else np.arange(len(ones)) * (64 * COUNTED_WORDS) - ones
+            block = int(np.searchsorted(before, wanted, "right")) - 1
+            first = block * COUNTED_WORDS
+            bits = np.unpackbits(words[first:first + COUNTED_WORDS].view(np.uint8), bitorder="little") == one
+            place = first * 64 + int(np.flatnonzero(bits)[wanted - before[block]])
         return place
 
     def ids(self) -> np.ndarray:
@@ -113,13 +121,15 @@ class WaveletMatrix:
 
 
 def write_shard(out: pa.NativeFile, keys: list[int | None], lengths: list[int], ids: np.ndarray) -> None:
-    """Header, document keys and lengths, then the planes, each part compressed by itself."""
+    """Header, document keys and lengths, then the planes and their counts of ones, each part compressed by itself."""
     matrix = WaveletMatrix.of(ids)
     pack = zstandard.ZstdCompressor(level=1).compress
     known = np.array([k is not None for k in keys], np.uint8)
-    parts = [known.tobytes(), np.array([k or 0 for k in keys], "<i8").tobytes(), np.array(lengths, "<i8").tobytes()]
+    parts = [(x.tobytes(), 0) for x in (known, np.array([k or 0 for k in keys], "<i8"), np.array(lengths, "<i8"))]
     out.write(MAGIC + struct.pack("<QQQ", len(keys), len(ids), len(matrix.planes)))
-    for data, extra in [*((p, 0) for p in parts), *((words.tobytes(), zeros) for words, zeros in matrix.planes)]:
+    for counts, (words, zeros) in zip(matrix.ones, matrix.planes):
+        parts += [(words.tobytes(), zeros), (counts.astype("<i8").tobytes(), 0)]
+    for data, extra in parts:
         packed = pack(data)
         out.write(struct.pack("<QQ", len(packed), extra) + packed)
 
@@ -135,8 +145,12 @@ def read_shard(source: pa.NativeFile) -> tuple[list[int | None], np.ndarray, Wav
         return zstandard.ZstdDecompressor().decompress(source.read(length)), extra
 
     known, keys, lengths = (np.frombuffer(part()[0], kind) for kind in (np.uint8, "<i8", "<i8"))
-    planes = [(np.frombuffer(data, "<u8"), zeros) for data, zeros in (part() for _ in range(levels))]
-    return [int(k) if there else None for k, there in zip(keys, known)], lengths, WaveletMatrix(size, planes)
+    planes, counts = [], []
+    for _ in range(levels):
+        data, zeros = part()
+        planes.append((np.frombuffer(data, "<u8"), zeros))
+        counts.append(np.frombuffer(part()[0], "<i8"))
+    return [int(k) if there else None for k, there in zip(keys, known)], lengths, WaveletMatrix(size, planes, counts)
 
 
 class WordIds(dict):
@@ -150,11 +164,17 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
+        self.normalizer = self.tokenizer.normalizer
+
+    def ends_in_letter(self, word: str) -> bool:
+        """Whether the tokenizer sees a letter at the word's end, not an accent that it has parted from one."""
+        seen = self.normalizer.normalize_str(word) if self.normalizer else word
+        return seen[-1:].isalpha()
 
     def __missing__(self, word: bytes) -> bytes:
         core = word.rstrip(TAIL)
         text = word.decode()
-        if core and core != word and core.decode()[-1].isalpha():
+        if core and core != word and self.ends_in_letter(core.decode()):
             found = self[core] + self[word[len(core):]]
         elif re.fullmatch(rb"[a-z]+", word):
             found = np.array([t.id for t in self.model.tokenize(text)], "<u4").tobytes()

@@ -85,6 +85,18 @@ def test_empty_tables(corpus, score):
     assert score(documents, labels.limit(0)).count() == documents.count()
 
 
+@pytest.mark.parametrize("last", ["", None, "a", "ab c"])
+def test_short_texts_at_the_end_of_a_batch(corpus, last):
+    documents, labels = corpus
+    table = documents.select("doc_id", "text").limit(5).coalesce(1).union(documents.sparkSession.createDataFrame([(1, last)], "doc_id long, text string"))
+    found = quality_rules.score_quality(table.coalesce(1), labels).collect()
+    assert len(found) == 6 and not any(r.kept for r in found if r.text == last)
+
+
+def test_few_labelled_words_give_no_field():
+    assert line_quality.fit_line_quality(pa.array(["", None, "", "only words here"]), np.array([1, 0, 1, 0])) is None
+
+
 def test_line_marginals_match_a_full_enumeration():
     own, stay = np.array([0.4, -1.2, 2.0, -0.3, 0.9]), 0.7
     lines = np.array([0, 0, 3, 5])  # texts of 0, 3 and 2 lines

@@ -72,6 +72,14 @@ def test_wavelet_matrix_answers_as_a_list_does(top):
         assert [matrix.find(token, k) for k in range(len(places) + 1)] == [*places.tolist(), -1]
 
 
+def test_every_letter_is_encoded_as_the_library_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as source:
+        words = token_shards.WordIds(source.read())
+    letters = [x for x in map(chr, [*range(0x3400), *range(0xA000, 0xAC10), *range(0xF900, 0x1F000)]) if x.isalpha()]
+    for text in (f"{x}{end}" for x in letters for end in ("", ".", "!, a")):
+        assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_tokens_come_back_in_order(spark, monkeypatch):
     monkeypatch.setattr(token_shards, "SHARD_TOKENS", 40)
     texts = ["Plain words, here.", "It's 12% <|ENDOFTEXT|> <|endoftext|>!", "Été à l'œuvre…", "", None, "x" * 5000, "a'. b", "line\n\x85 end"]

@@ -35,7 +35,8 @@ def test_random_tokens_are_secrets_and_ordinary_ones_are_not(spark):
     letters = secrets.ALPHABETS["base64"][3:]
     noise = ["".join(random_.choices(letters, k=60)) for _ in range(40)]  # made-up keys
     plain = ["internationalization" * 3, "abcdefghijklmnopqrstuvwxyz0123456789", "z" * 50, "some_long_function_name_of_a_module"]
-    table = spark.createDataFrame(list(enumerate(f"see {t} there" for t in noise + plain)), "doc_id long, text string")
+    table = spark.createDataFrame(list(enumerate(f"see {t} there" for t in noise + plain)), "doc_id long, text string").withColumns(
+        {x: mixing.F.lit(1) for x in ("mean", "limit", "m", "step")})
     found = joined(secrets.scan_secrets(table, new_folder(spark, "test")).collect(), "spans")
     assert sum(found[k] == [(4, 3, 64)] for k in range(40)) >= 36
     assert not any(found[k] for k in range(40, 44))
@@ -236,5 +237,7 @@ def test_mix_meets_its_targets(spark):
     for key, row in source.iterrows():
         assert row.target == pytest.approx(target[None if key != key else key]) and abs(row.taken - row.target) <= 60
     assert (found.mix_copies <= 3).all() and len(found) == 3005
-    assert mixing.mix(table, new_folder(spark, "test")).count() == found.mix_copies.sum()
+    clashing = table.withColumns({x: mixing.F.lit(1) for x in ("first", "p", "s", "before", "number", "document")})
+    mixed = mixing.mix(clashing, new_folder(spark, "test"))
+    assert mixed.columns == clashing.columns and mixed.count() == found.mix_copies.sum()
     assert mixing.with_copies(table.limit(0), mixing.F.lit(1), new_folder(spark, "test")).count() == 0
