@@ -1,8 +1,8 @@
 """Benchmark decontamination: which documents hold a test item, copied, edited or paraphrased.
 
-Every n-gram of a test item that occurs in the corpus is a seed. Where a document has a seed,
-and enough of the item's words are around it, these are aligned with the item by Smith-Waterman,
-and the score decides.
+Rare n-grams of the test items are seeds: from each word of an item on, the shortest n-gram that
+is rare in the corpus. Where a document has a seed, and enough of the item's words are around it,
+these are aligned with the item by Smith-Waterman, and the score decides.
 """
 
 from __future__ import annotations
@@ -15,14 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .shared_files import kept, new_folder
-from .texts import PLAIN, Block, blocks, shingles
-
-SEED_WORDS = 2
+from .texts import PLAIN, Block, blocks, shingles, shingles_at
+
+#: Lengths of seeds. A common n-gram gives way to the next longer one.
+SEED_WORDS = (2, 3, 5, 8)
+#: An n-gram is rare if the corpus has it in so many places at most,
+RARE = 200
+#: or if one in so many of them goes on like the item: then these are mostly copies of the item itself.
+COPIES = 4
 PASSAGE_WORDS = 64
 MIN_ITEM_WORDS = 8
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 ALIGNED_AT_ONCE = 256
 HITS_AT_ONCE = 1 << 20
 WORD_BITS = 12
@@ -45,21 +50,37 @@ class Passages:
         self.words = np.zeros((len(words), max(self.sizes, default=1)), np.uint64)
         for row, w in zip(self.words, words):
             row[:len(w)] = w
-        grams = [shingles(w, SEED_WORDS) for w in words]
-        self.grams = np.concatenate([*grams, np.zeros(0, np.uint64)])
-        self.passage = np.repeat(np.arange(len(grams)), np.array([len(g) for g in grams], np.int64))
-        self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])
-        self.names = np.unique(self.grams)
+        #: Of every word: its passage and its place there.
+        self.passage = np.repeat(np.arange(len(words)), self.sizes)
+        self.place = np.concatenate([*(np.arange(n) for n in self.sizes), np.zeros(0, np.int64)])
+        joined = np.concatenate([*words, np.zeros(0, np.uint64)])
+        starts = [np.flatnonzero(self.place + size <= self.sizes[self.passage]) for size in SEED_WORDS]
+        grams = [shingles_at(joined, at, size) for at, size in zip(starts, SEED_WORDS)]
+        #: Sorted hashes of all n-grams, and by length and first word where each is among them, else -1.
+        self.names = np.unique(np.concatenate(grams))
+        self.grams = np.full((len(SEED_WORDS), len(joined)), -1)
+        for row, at, gram in zip(self.grams, starts, grams):
+            row[at] = np.searchsorted(self.names, gram)
 
     def seeds(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted hashes of the n-grams that occur in the corpus, each with its passage and place."""
-        there = np.flatnonzero(counts[np.searchsorted(self.names, self.grams)])
-        chosen = there[np.argsort(self.grams[there], kind="stable")]
-        return self.grams[chosen], self.passage[chosen], self.place[chosen]
+        """Passages and places of the seeds in order of their names, and where each name's seeds begin.
+
+        ``counts`` tells how often the corpus has each n-gram. N-grams of the greatest length are
+        seeds however common they are, so no whole copy is missed.
+        """
+        n = np.append(counts, 0)[self.grams]
+        longer = np.vstack([n[1:], n[-1:]])
+        rare = (n <= RARE) | (COPIES * longer >= n)
+        first = rare & (np.cumsum(rare & (self.grams >= 0), axis=0) == 1) & (n > 0)
+        size, word = np.nonzero(first)
+        name = self.grams[size, word]
+        order = np.argsort(name, kind="stable")
+        bounds = np.searchsorted(name[order], np.arange(len(self.names) + 1))
+        return self.passage[word[order]], self.place[word[order]], bounds
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Passages]:
-    """All test items, in blocks of about two million words, so that a block can be broadcast."""
+    """All test items, in blocks of about a million words, so that a block can be broadcast."""
     items, words, size = [], [], 0
     for row in benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).toLocalIterator():
         for _, _, data, bounds in blocks(pa.array([row.text])):
@@ -84,7 +105,7 @@ def _lookup(names: np.ndarray) -> np.ndarray:
     return flags
 
 
-def _windows(block: Block, size: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+def _windows(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first word of every n-gram of ``size`` words that lies within one text."""
     words = block.words()
     found = shingles(words, size) if len(words) >= size else np.zeros(0, np.uint64)
@@ -92,6 +113,24 @@ def _windows(block: Block, size: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarr
     return found[whole], np.flatnonzero(whole)
 
 
+def _grams(block: Block, names: np.ndarray, flags: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of seeds: which n-grams of the passages the texts have, and their first words.
+
+    A longer n-gram begins with a shorter one, so only places of the shorter are looked at again.
+    """
+    found, at = _windows(block, SEED_WORDS[0])
+    for size in SEED_WORDS:
+        if size > SEED_WORDS[0]:
+            at = at[at + size <= block.word_bounds[block.text_of_word[at] + 1]]
+            found = shingles_at(block.words(), at, size)
+        near = flags[found & np.uint64(len(flags) - 1)]
+        found, at = found[near], at[near]
+        name = np.minimum(np.searchsorted(names, found), len(names) - 1)
+        there = names[name] == found
+        at = at[there]
+        yield name[there], at
+
+
 def corpus_counts(documents: DataFrame, passages: Passages) -> np.ndarray:
     """How often each n-gram of the passages occurs in all documents."""
     names = documents.sparkSession.sparkContext.broadcast(passages.names)
@@ -101,10 +140,8 @@ def corpus_counts(documents: DataFrame, passages: Passages) -> np.ndarray:
         total = np.zeros(len(known), np.int64)
         for batch in batches:
             for _, _, data, bounds in blocks(batch.column(0)):
-                found, _ = _windows(Block(data, bounds, PLAIN))
-                found = found[flags[found & np.uint64(len(flags) - 1)]]
-                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                total += np.bincount(at[known[at] == found], minlength=len(known))
+                for gram, _ in _grams(Block(data, bounds, PLAIN), known, flags):
+                    np.add.at(total, gram, 1)
         there = np.flatnonzero(total)
         yield pa.record_batch({"gram": pa.array(there), "n": pa.array(total[there])})
 
@@ -137,11 +174,9 @@ def align(passages: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> np.ndar
 
 def _spots(block: Block, seeds: tuple, flags: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, passage and spot, in steps of a margin, of all places where a seed lets a passage begin."""
-    names, passage, place = seeds
-    found, at = _windows(block)
-    near = flags[found & np.uint64(len(flags) - 1)]
-    found, at = found[near], at[near]
-    first, last = np.searchsorted(names, found, "left"), np.searchsorted(names, found, "right")
+    passage, place, bounds = seeds
+    name, at = map(np.concatenate, zip(*_grams(block, passages.names, flags)))
+    first, last = bounds[name], bounds[name + 1]
     parts = np.flatnonzero(np.diff(np.cumsum(last - first) // HITS_AT_ONCE)) + 1
     width = len(block.starts) + 2 * PASSAGE_WORDS  # a passage may begin before its text
     spots = [np.zeros(0, np.int64)]
@@ -196,8 +231,8 @@ def _copies(block: Block, passages: Passages) -> Iterator[tuple[int, int]]:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, folder: str) -> DataFrame:
     """``documents`` with ``leaks``: the test items that each text holds, with their scores.
 
-    A score is the alignment's share of a perfect one, 0.5 at least. An edited copy is found if two
-    adjacent words of the item are left in it. Words are compared without case and ASCII punctuation. An item of over 64 words counts as found when any of its passages
+    A score is the alignment's share of a perfect one, 0.5 at least. An edited copy is found if a
+    seed is left in it: two adjacent words, or more where the corpus has these in over 200 other places. Words are compared without case and ASCII punctuation. An item of over 64 words counts as found when any of its passages
     is. Items of under 8 words are found only word for word, with a score of 1; null texts
     hold nothing; an item without an id is reported as -1. A column ``leaks`` is replaced.
     The items are searched in blocks of bounded size, each against all documents.
@@ -213,7 +248,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, folder: str) -> DataF
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             passages, seeds = shared.value
-            flags = _lookup(seeds[0])
+            flags = _lookup(passages.names)
             for batch in batches:
                 at, to = (batch.schema.get_field_index(x) for x in ("text", "leaks"))
                 found = batch.column(to).to_pylist()

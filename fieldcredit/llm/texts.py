@@ -18,6 +18,7 @@ SPACES = b" \t\n\v\f\r"
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_STEP = np.uint64(0x9FB21C651E98DF25)
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -110,6 +111,14 @@ class Block:
         return total[self.bounds[1:]] - total[self.bounds[:-1]]
 
 
+def shingles_at(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the windows of ``size`` words that begin at ``starts``, equal to those of ``shingles``."""
+    h = np.zeros(len(starts), np.uint64)
+    for i in range(size):
+        h = h * _STEP + words[starts + i] + np.uint64(1)
+    return mixed(h + np.uint64(size))
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of each window of ``size`` word hashes; fewer words than that give one window of all."""
     size = min(size, len(words))
@@ -118,5 +127,5 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     n = len(words) - size + 1
     h = np.zeros(n, np.uint64)
     for i in range(size):
-        h = h * np.uint64(0x9FB21C651E98DF25) + words[i:i + n] + np.uint64(1)
+        h = h * _STEP + words[i:i + n] + np.uint64(1)
     return mixed(h + np.uint64(size))

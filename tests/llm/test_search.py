@@ -135,6 +135,53 @@ def test_leaks_with_every_nth_word_replaced_are_found(spark, nth):
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {k: [k] for k in range(len(items))}
 
 
+def plain_alignment(item, text):
+    best, row = 0, [0] * (len(text) + 1)
+    for a in item:
+        new = [0]
+        for k, b in enumerate(text):
+            new.append(max(0, row[k] + (2 if a == b else -1), row[k + 1] - 1, new[k] - 1))
+        best, row = max(best, *new), new
+    return best
+
+
+def test_alignment_equals_plain_smith_waterman():
+    random_ = np.random.default_rng(11)
+    sizes, width = random_.integers(1, 20, 300), 30
+    passages = np.where(np.arange(20) < sizes[:, None], random_.integers(1, 6, (300, 20)), 0).astype(np.uint64)
+    texts = random_.integers(1, 6, (300, width)).astype(np.uint64)
+    found = decontaminate.align(passages, sizes, texts)
+    assert found.tolist() == [plain_alignment(p[:n], t) for p, n, t in zip(passages.tolist(), sizes, texts.tolist())]
+
+
+def test_leaks_of_common_words_match_plain_alignment(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "RARE", 4)  # so that most word pairs here are common
+    random_ = random.Random(12)
+    words = lambda n: [f"w{random_.randint(0, 39)}" for _ in range(n)]
+    items = [words(random_.randint(12, 40)) for _ in range(8)]
+    texts = []
+    for k in range(80):
+        copy = [w if random_.random() > 0.15 else "new" for w in items[k % 8]]  # made-up edited copies
+        texts.append(words(70) + copy * (k < 48) + words(70))
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, x.item_id) for r in decontaminate.find_leaks(table, benchmark, new_folder(spark, "test")).collect() for x in r.leaks}
+    plain = {(k, j) for k, text in enumerate(texts) for j, item in enumerate(items) if plain_alignment(item, text) >= len(item)}
+    assert found <= plain and len(found) >= 0.9 * len(plain) and len(plain) >= 40
+
+
+def test_a_word_pair_is_lengthened_unless_most_of_its_places_are_copies():
+    passages = decontaminate.Passages([7], [np.arange(1, 11, dtype=np.uint64)])
+    seeds = lambda n: sorted(passages.seeds(n)[1].tolist())
+    counts = np.ones(len(passages.names), np.int64)
+    assert seeds(counts) == list(range(9)) and seeds(0 * counts) == []
+    pair = passages.grams[0, 4]
+    counts[pair] = 10**6
+    _, place, bounds = passages.seeds(counts)
+    assert bounds[pair] == bounds[pair + 1] and 4 in place[bounds[passages.grams[1, 4]]:bounds[passages.grams[1, 4] + 1]]
+    assert np.diff(passages.seeds(0 * counts + 10**6)[2])[passages.grams[0, :8]].all()
+
+
 def test_short_items_are_found_word_for_word(spark):
     items = [(1, "What is the capital of France?"), (2, "Name two primes"), (3, "name two PRIMES!"), (4, "Why?"), (5, "..."), (None, "as is")]
     texts = ["Q: what is the capital of France", "what is the big capital of France", "name two. Primes, why", "name two", "primes as", "is", None]
