@@ -1,9 +1,10 @@
 """Secret scans with DataFrame functions only.
 
 Known forms (assignments of passwords or keys, access keys, long hexadecimal strings) are found
-by pattern. Other tokens are secrets if they look random: how characters follow each other in the
-corpus's ordinary tokens tells how likely a token is as ordinary text, and a false-discovery rate
-over the whole corpus decides.
+by pattern. Other tokens are secrets if they pass a battery of randomness tests for their encoding:
+chi-squared for a uniform alphabet, runs, and serial correlation. The last is held against how
+characters follow each other in the corpus's ordinary tokens; it tells how likely a token is as
+ordinary text, and a false-discovery rate over the whole corpus decides.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ SAME_KIND = 0.9
 GUESS_PAIRS, GUESS_SHARE = 50, 0.05
 #: Tokens count as ordinary at first if random characters explain them by fewer bits than this better.
 CLEAR_BITS = 10
+#: By how many standard deviations a test may miss what random characters give: they do so once in 1,000 tokens or less.
+REJECTED = 4
 FIRST_CODE, CODES = ord("+"), ord("z") - ord("+") + 1
 
 _found = "array<struct<start:int,end:int,value:string>>"
@@ -80,30 +83,44 @@ def follow_bits(pairs: dict[str, int]) -> list[float]:
 
 
 def random_bits(token: Column, follow: list[float]) -> Column:
-    """By how many bits random characters of the narrowest alphabet that fits explain a token better than order does.
-
-    Order is the best of three: characters follow each other as in ordinary tokens; each is the same
-    as the last one or next to it; or the token has only a few different ones. Of ordinary tokens,
-    a share of 2 ** -bits at most reaches so many bits.
+    """By how many bits random characters explain a token better than ordinary text does; 0 for ordered tokens.
+
+    Three tests take the narrowest alphabet that fits as the token's encoding:
+    - chi-squared: characters repeated too often for a uniform alphabet make a token ordered;
+    - runs: so do too few or too many changes between the alphabet's lower and upper half;
+    - serial correlation: how well each character is foretold by the one before it, with ``follow``
+      from ordinary tokens, against no correlation at all. Of ordinary tokens, a share of
+      2 ** -bits at most reaches so many bits.
     """
     table = F.split(F.lit(" ".join(f"{x:.2f}" for x in follow)), " ").cast("array<double>")
     codes = F.transform(F.split(token, ""), lambda c: F.ascii(c) - FIRST_CODE)
-    size = F.when(F.lit(False), F.lit(1.0))
-    for alphabet in ALPHABETS.values():
+    encoding = F.lit(None)
+    for alphabet in reversed(ALPHABETS.values()):
         letters = alphabet.replace("-", "\\-")
-        size = size.when(token.rlike(f"^[{letters}]+$"), F.lit(log2(len(alphabet))))
-
-    def compared(x: Column) -> Column:
-        codes, each = x["codes"], x["each"]
-        n = F.size(codes)
-        after = lambda bits: F.aggregate(F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1), bits), F.lit(0.0), lambda a, b: a + b)
-        usual = after(lambda a, b: F.get(table, a * CODES + b))
-        steps = after(lambda a, b: F.when(F.abs(a - b) <= 1, F.lit(log2(3 / 0.9))).otherwise(each + log2(10)))
-        kinds = F.size(F.array_distinct(codes))
-        few = n * F.log2(kinds.cast("double")) + (kinds - 1) * each
-        return F.least(usual, steps, few) - (n - 1) * each
-
-    return F.get(F.transform(F.array(F.struct(codes.alias("codes"), size.alias("each"))), compared), F.lit(0))
+        own = F.struct(F.lit(len(alphabet)).alias("size"), F.lit(ord(alphabet[len(alphabet) // 2]) - FIRST_CODE).alias("half"))
+        encoding = F.when(token.rlike(f"^[{letters}]+$"), own).otherwise(encoding)
+
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+    def tested(x: Column) -> Column:
+        codes, size = x["codes"], x["encoding"]["size"]
+        n = F.size(codes).cast("double")
+        after = lambda value: total(F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), value))
+
+        squares = total(F.transform(F.array_distinct(codes), lambda c: F.pow(F.size(F.filter(codes, lambda d: d == c)), F.lit(2))))
+        uneven = (size * squares / n - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
+
+        upper = lambda c: c >= x["encoding"]["half"]
+        high = F.size(F.filter(codes, upper))
+        product = 2 * high * (n - high)
+        changes = after(lambda a, b: (upper(a) != upper(b)).cast("double"))
+        apart = F.abs(changes - product / n)
+        spread = F.sqrt(product * (product - n) / (n * n * (n - 1)))
+
+        serial = after(lambda a, b: F.get(table, a * CODES + b)) - (n - 1) * F.log2(size.cast("double"))
+        return F.when((uneven <= REJECTED) & (product > n) & (apart <= REJECTED * spread), serial).otherwise(0.0)
+
+    return F.get(F.transform(F.array(F.struct(codes.alias("codes"), encoding.alias("encoding"))), tested), F.lit(0))
 
 
 def ordinary_pairs(tokens: DataFrame) -> dict[str, int]:

@@ -43,6 +43,30 @@ def test_random_tokens_are_secrets_and_ordinary_ones_are_not(spark):
     assert secrets.scan_secrets(table.limit(0), new_folder(spark, "test")).count() == 0
 
 
+def test_randomness_tests_match_plain_ones(spark):
+    random_ = random.Random(13)
+    follow = secrets.follow_bits({})
+
+    def plain(token):
+        alphabet = next(a for a in secrets.ALPHABETS.values() if set(token) <= set(a))
+        n, size = len(token), len(alphabet)
+        chi = sum((token.count(c) - n / size) ** 2 / (n / size) for c in alphabet)
+        high = [alphabet.index(c) >= size // 2 for c in token]
+        a, b = high.count(True), high.count(False)
+        runs = 1 + sum(x != y for x, y in zip(high, high[1:]))
+        spread = (2 * a * b * (2 * a * b - n) / n**2 / (n - 1)) ** 0.5 if a and b and 2 * a * b > n else 0
+        if chi - (size - 1) > 4 * (2 * (size - 1) * (n - 1) / n) ** 0.5 or not spread or abs(runs - 1 - 2 * a * b / n) > 4 * spread:
+            return 0
+        place = lambda c: ord(c) - secrets.FIRST_CODE
+        return sum(round(follow[place(x) * secrets.CODES + place(y)], 2) for x, y in zip(token, token[1:])) - (n - 1) * np.log2(size)
+
+    # made-up keys and ordered tokens
+    tokens = ["".join(random_.choices(a[:random_.randint(2, len(a))], k=random_.randint(20, 70))) for a in secrets.ALPHABETS.values() for _ in range(40)]
+    tokens += ["z" * 30, "abcdefghijklmnopqrstuvwxyz", "deadbeef" * 4, "0123456789" * 3, "az" * 15]
+    found = spark.createDataFrame([(t,) for t in tokens], "token string").select("token", secrets.random_bits(mixing.F.col("token"), follow).alias("bits"))
+    assert {r.token: r.bits for r in found.collect()} == pytest.approx({t: plain(t) for t in tokens}, abs=1e-6)
+
+
 def test_random_keys_are_found_among_many_ordinary_tokens(spark):
     random_ = random.Random(10)
     words = """account address archive background between building calendar category change children collection
