@@ -167,6 +167,14 @@ def _curve(df: DataFrame, score: str, positive: str | None, actual: str, is_posi
         (F.col("_on") + F.sum("_nt").over(inner)).alias("fp"))
 
 
+def counts_by_threshold(df: DataFrame, score: str, is_positive: str, weight: str | None = None,
+                        buckets: int = 256) -> DataFrame:
+    """(threshold, tp, fp, fn, tn) when rows with at least the threshold are flagged, for every distinct score."""
+    c = _curve(df, score, None, "", is_positive, buckets, weight)
+    return c.select("threshold", "tp", "fp", (F.col("_positives") - F.col("tp")).alias("fn"),
+                    (F.col("_pairs") - F.col("_positives") - F.col("fp")).alias("tn"))
+
+
 def pr_curve(df: DataFrame, score: str, positive: str | None = None, actual: str = "actual",
              is_positive: str | None = None, buckets: int = CURVE_BUCKETS, weight: str | None = None) -> DataFrame:
     """Precision and recall at every distinct score (predicting positive when score >= t), plus the end point.

@@ -210,7 +210,7 @@ def align_request_features_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the jobs above whose result SQL states exactly.
 
-_CLEAN_LOG_CTE = r"""
+CLEAN_LOG_CTE = r"""
 WITH b AS (
   SELECT field_id, "timestamp", request_id, confidence,
          CASE WHEN regexp_extract(target_label, '(\S+)\s*$', 1) <> ''
@@ -226,17 +226,17 @@ WITH b AS (
 )
 """
 
-CLEAN_PREDICTION_LOG_SQL = _CLEAN_LOG_CTE + """
+CLEAN_PREDICTION_LOG_SQL = CLEAN_LOG_CTE + """
 SELECT field_id, "timestamp", request_id, verdict, confidence_value, confidence_pct FROM c
 """
 
-DECISION_MIX_SQL = _CLEAN_LOG_CTE + """
+DECISION_MIX_SQL = CLEAN_LOG_CTE + """
 SELECT verdict, count(*) AS predictions,
        count(*) / (SELECT count(*) FROM c WHERE verdict IS NOT NULL) AS share
 FROM c WHERE verdict IS NOT NULL GROUP BY verdict
 """
 
-MONITOR_KPIS_SQL = _CLEAN_LOG_CTE + """
+MONITOR_KPIS_SQL = CLEAN_LOG_CTE + """
 SELECT count(*) AS inferences, avg(confidence_pct) AS mean_confidence,
        CASE WHEN avg(confidence_pct) > 75 THEN 'Optimal' ELSE 'Stable' END AS confidence_status,
        count(*) FILTER (WHERE verdict IN ('ELIGIBLE', 'STANDARD', 'APPROVED', 'STANDARD_ELIGIBLE',
@@ -244,7 +244,7 @@ SELECT count(*) AS inferences, avg(confidence_pct) AS mean_confidence,
 FROM c WHERE verdict IS NOT NULL
 """
 
-REQUESTS_PER_FIELD_SQL = _CLEAN_LOG_CTE + """
+REQUESTS_PER_FIELD_SQL = CLEAN_LOG_CTE + """
 , req AS (
   SELECT field_id, count(DISTINCT request_id) AS requests
   FROM score_requests WHERE field_id IS NOT NULL GROUP BY field_id
@@ -282,7 +282,7 @@ SELECT request_id,
 FROM score_requests
 """
 
-CONFIDENCE_TREND_SQL = _CLEAN_LOG_CTE + """
+CONFIDENCE_TREND_SQL = CLEAN_LOG_CTE + """
 , top AS (
   SELECT * FROM c
   ORDER BY "timestamp" DESC, request_id DESC NULLS LAST, confidence DESC NULLS LAST
@@ -294,7 +294,7 @@ SELECT CAST(row_number() OVER (ORDER BY "timestamp", request_id NULLS FIRST, con
 FROM top
 """
 
-SCORE_DRIFT_BY_MONTH_SQL = _CLEAN_LOG_CTE + """
+SCORE_DRIFT_BY_MONTH_SQL = CLEAN_LOG_CTE + """
 SELECT date_trunc('month', "timestamp") AS month, count(*) AS predictions,
        avg(confidence_pct) AS mean_confidence,
        count(*) FILTER (WHERE verdict = 'HIGH_RISK') / count(*) AS high_risk_share,

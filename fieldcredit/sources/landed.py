@@ -44,3 +44,7 @@ class Landed:
     @property
     def audit_lines(self) -> DataFrame:
         return self.table("audit_lines")
+
+    @property
+    def loan_outcomes(self) -> DataFrame:
+        return self.table("loan_outcomes")

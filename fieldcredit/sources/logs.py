@@ -23,9 +23,11 @@ _END = "\u0001"
 
 
 def read_ragged(lines: DataFrame, width: int = HISTORY_WIDTH, line: str = "line",
-                key: str = "line_id", carry: Sequence[str] = ()) -> DataFrame:
+                key: str = "line_id", carry: Sequence[str] = (), keep_long: bool = False) -> DataFrame:
     """Rows of ``width`` text cells: longer lines are skipped, shorter ones padded with nulls.
 
+    With ``keep_long``, longer lines stay as rows of nulls.
+
     ``carry`` names further columns of ``lines`` to keep beside the key.
 
     Lines are parsed by Spark's CSV reader (linear time, no regular
@@ -54,7 +56,8 @@ def read_ragged(lines: DataFrame, width: int = HISTORY_WIDTH, line: str = "line"
     row = F.struct(*cells)
     keep = (F.col("_n") >= 1) & (F.col("_n") <= width)
     row_type = f"array<struct<{', '.join(f'c{i}:string' for i in range(1, width + 1))}>>"
-    kept = counted.select(*own, F.explode(F.when(keep, F.array(row)).otherwise(F.array().cast(row_type)))
+    skipped = F.array(F.lit(None)) if keep_long else F.array()
+    kept = counted.select(*own, F.explode(F.when(keep, F.array(row)).otherwise(skipped.cast(row_type)))
                           .alias("_r"))
     return kept.select(*own, *[F.col(f"_r.c{i}").alias(f"c{i}") for i in range(1, width + 1)])
 

@@ -7,6 +7,7 @@ import pytest
 
 from fieldcredit.plans import lake_jobs as L
 from fieldcredit.plans import monitor_jobs as M
+from fieldcredit.plans import review_jobs as R
 
 CASES = [
     ("duplicate_yield_report", L.duplicate_yield_report_job, L.DUPLICATE_YIELDS_SQL),
@@ -18,10 +19,13 @@ CASES = [
     ("requests_per_field", M.requests_per_field_job, M.REQUESTS_PER_FIELD_SQL),
     ("confidence_trend", M.confidence_trend_job, M.CONFIDENCE_TREND_SQL),
     ("score_drift_by_month", M.score_drift_by_month_job, M.SCORE_DRIFT_BY_MONTH_SQL),
+    ("verdict_history", R.verdict_history_job, R.VERDICT_HISTORY_SQL),
+    ("review_queue", R.review_queue_job, R.REVIEW_QUEUE_SQL),
+    ("judge_by_repayments", R.judge_by_repayments_job, R.JUDGE_BY_REPAYMENTS_SQL),
 ]
 
 TABLES = ["field_yields", "field_attributes", "climate_payloads", "score_requests", "prediction_log",
-          "audit_lines"]
+          "audit_lines", "loan_outcomes"]
 
 
 def duck(folder, sql):
@@ -62,4 +66,4 @@ def test_job_equals_sql(spark, data_dir, scale, name, job, sql):
                     continue
                 assert x == pytest.approx(y, rel=1e-9, abs=1e-9), (name, c)
             else:
-                assert x == y, (name, c, x, y)
+                assert x == y or (pd.isna(x) and pd.isna(y)), (name, c, x, y)
