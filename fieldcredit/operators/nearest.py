@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from math import pi, sqrt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_KM = 6371.0
 #: Distances that differ by less than a millimetre count as equal.
 KM_DIGITS = 6
+#: Candidates that share a cell with the average candidate when the search begins.
+CELL_CANDIDATES = 4
+#: About 6 cm on the ground; cells get no smaller.
+LEAST_CELL = 1e-8
 
 
 def great_circle_km(lat: Column, lon: Column, lat2: Column, lon2: Column) -> Column:
@@ -30,6 +32,19 @@ def _cell(size: float) -> Column:
     return F.struct(*(F.floor(axis / size).cast("int").alias(x) for x, axis in zip("xyz", axes)))
 
 
+def first_cell_size(candidates: DataFrame) -> float:
+    """The width of cells that are small enough where candidates lie closest, however uneven their spread."""
+    size = 2.0
+    while size > LEAST_CELL:
+        cells = candidates.groupBy(_cell(size).alias("cell")).agg(F.count("*").cast("double").alias("n"))
+        crowd = cells.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0]
+        if crowd is None or crowd <= CELL_CANDIDATES:
+            break
+        # candidates lie on a surface, so half the width leaves about a quarter of them in a cell
+        size /= 2 if crowd <= 4 * CELL_CANDIDATES else 4
+    return size
+
+
 def nearest_places(places: DataFrame, candidates: DataFrame, folder: str) -> DataFrame:
     """(latitude, longitude, distance_km, found) per distinct place: its nearest candidate.
 
@@ -43,7 +58,7 @@ def nearest_places(places: DataFrame, candidates: DataFrame, folder: str) -> Dat
     best.write.parquet(f"{folder}/candidates")
     best = spark.read.parquet(f"{folder}/candidates")
     places.where(valid_place(*here)).select(*here).distinct().write.parquet(f"{folder}/places-0")
-    left, size, number, found = spark.read.parquet(f"{folder}/places-0"), sqrt(4 * pi / max(1, best.count())), 0, []
+    left, size, number, found = spark.read.parquet(f"{folder}/places-0"), first_cell_size(best), 0, []
     around = F.explode(F.expr("flatten(transform(sequence(-1, 1), i -> flatten(transform(sequence(-1, 1), j -> transform(sequence(-1, 1), k -> struct(i, j, k))))))"))
     while not left.isEmpty() and not best.isEmpty():
         near = best.select(F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"), "best", _cell(size).alias("c"), around.alias("d")).select(

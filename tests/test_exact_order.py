@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from fieldcredit.operators.drift import drift
-from fieldcredit.operators.nearest import nearest_places
+from fieldcredit.operators.nearest import first_cell_size, nearest_places
 from fieldcredit.operators.quantiles import exact_quantiles
 from fieldcredit.session import run_folder
 
@@ -51,6 +51,15 @@ def test_nothing_is_nearer(spark):
     assert nearest_places(places, stations.limit(0), run_folder(spark, "nearest")).where("found is not null").count() == 0
 
 
+def test_search_begins_with_few_stations_per_cell(spark):
+    """Stations of one small region and a few far away: cells as wide as an even spread asks for would hold them all."""
+    stations = spark.range(900).selectExpr("10 + id % 30 / 1000.0D latitude", "3 + floor(id / 30) / 1000.0D longitude").union(
+        spark.createDataFrame([(-40.0, 170.0), (60.0, -120.0)], "latitude double, longitude double"))
+    width = first_cell_size(stations) / 2 / np.pi * 360
+    assert 0.0005 < width < 0.003
+
+
+
 def test_drift_of_every_number(spark):
     rng = random.Random(4)
     draw = lambda shift: rng.choice([None, float("nan"), *[round(rng.gauss(shift, 1), 1) for _ in range(8)]])
