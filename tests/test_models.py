@@ -8,7 +8,7 @@ from fieldcredit import GOLD_COLUMNS
 from fieldcredit.operators import models
 from fieldcredit.operators.models import Member
 from fieldcredit.plans import training as T
-from fieldcredit.plans.model_jobs import cross_validate, score_requests
+from fieldcredit.plans.model_jobs import _single_models, cross_validate, score_requests
 from fieldcredit.streaming import jobs as S
 
 LABELS = ["HIGH_RISK", "PREMIUM_ELIGIBLE", "STANDARD_ELIGIBLE"]
@@ -101,3 +101,13 @@ def test_cross_validation_scores_every_row_once(gold, tmp_path):
     scores = [r.weighted_f1 for r in rows]
     assert all(0 < s <= 1 for s in scores)
     assert rows[0].mean_f1 == pytest.approx(np.mean(scores)) and rows[0].spread == pytest.approx(2 * np.std(scores))
+
+
+def test_compared_models_share_one_resampling(spark, gold, tmp_path, monkeypatch):
+    grown, smote = [], T.sampling.smote
+    monkeypatch.setattr(T.sampling, "smote", lambda *a, **k: grown.append(1) or smote(*a, **k))
+    recipe = T.Recipe("small", [], order="smote_scale")
+    members = [Member("dt", {"max_depth": 3}, name="dt"), Member("lr", {"max_iter": 5}, name="lr")]
+    fitted = _single_models(spark, gold, recipe, members, str(tmp_path))
+    assert len(grown) == 1
+    assert [t.n_train for t in fitted] == [72, 72] and fitted[0].means == fitted[1].means

@@ -122,6 +122,20 @@ def test_neighbours_exact_in_dense_cluster(spark):
         assert np.isclose(d[j], d.min())
 
 
+def test_neighbour_search_starts_from_thin_cells_where_one_feature_spans_most(spark):
+    rng = np.random.default_rng(6)
+    pts = rng.uniform(0, 1, size=(2000, 4)) * [1000, 0.5, 0.5, 0.5]
+    df = spark.createDataFrame([(f"p{i}", 1, "A", *map(float, p)) for i, p in enumerate(pts)],
+                               "_pid string, _copies long, loan_status string, a double, b double, c double, d double")
+    started = sampling._with_cell_width(df, FEATS, "loan_status", 4).toPandas()
+    assert len(started) == len(pts)
+    for width, group in started.groupby("_w"):
+        cells, held = np.unique(np.floor(pts / width), axis=0, return_counts=True)
+        own = np.floor(group[FEATS].to_numpy() / width)
+        sizes = dict(zip(map(tuple, cells), held))
+        assert all(sizes[tuple(c)] <= 4 for c in own)
+
+
 def test_equal_remainders_go_to_the_first_class():
     assert sampling.test_quotas({"a": 2, "b": 22, "c": 61}) == {"a": 0, "b": 5, "c": 12}
 
