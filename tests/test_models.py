@@ -111,3 +111,19 @@ def test_compared_models_share_one_resampling(spark, gold, tmp_path, monkeypatch
     fitted = _single_models(spark, gold, recipe, members, str(tmp_path))
     assert len(grown) == 1
     assert [t.n_train for t in fitted] == [72, 72] and fitted[0].means == fitted[1].means
+
+
+def test_a_large_forest_is_grown_in_parts(gold, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "TREES_PER_FIT", 2)
+    recipe = T.Recipe("forest", [Member("rf", {"trees": 5}, name="rf")], order="scale")
+    trained = T.train(gold, recipe, str(tmp_path / "train"))
+    assert [m.getNumTrees for m in trained.models] == [2, 2, 1]
+    models.save_bundle(trained.bundle, str(tmp_path / "bundle"))
+    bundle = models.load_bundle(str(tmp_path / "bundle"))
+    for r in bundle.transform(gold).collect():
+        # The vote is the mean over all five trees, whichever part they are in.
+        mean = (2 * r.rf_p0_prob.toArray() + 2 * r.rf_p1_prob.toArray() + r.rf_p2_prob.toArray()) / 5
+        assert [r.all_probabilities[c] for c in LABELS] == pytest.approx(list(mean))
+    trees = [t.featureImportances.toArray() for m in trained.models for t in m.trees]
+    shares = models.feature_importance(trained.models, trained.features)
+    assert [v for _, v in shares] == pytest.approx(list(np.mean(trees, axis=0)))
